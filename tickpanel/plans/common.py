@@ -50,6 +50,29 @@ clean_bars AS (
   WHERE rn_ = 1
 )"""
 
+# DuckDB: one row per quarter (latest published_on, NULL oldest; then larger eps), NaN read as NULL.
+QUARTERS_SQL = """
+quarters AS (
+  SELECT mack, nam, quy, last_day(make_date(nam, quy * 3, 1)) AS quarter_end,
+    eps, roe, roa, pb, pe, lnst_yoy, nophaitra_vcsh, vonhoa_tts, published_on
+  FROM (
+    SELECT mack, nam, quy,
+      CASE WHEN isnan(eps) THEN NULL ELSE eps END AS eps,
+      CASE WHEN isnan(roe) THEN NULL ELSE roe END AS roe,
+      CASE WHEN isnan(roa) THEN NULL ELSE roa END AS roa,
+      CASE WHEN isnan(pb) THEN NULL ELSE pb END AS pb,
+      CASE WHEN isnan(pe) THEN NULL ELSE pe END AS pe,
+      CASE WHEN isnan(lnst_yoy) THEN NULL ELSE lnst_yoy END AS lnst_yoy,
+      CASE WHEN isnan(nophaitra_vcsh) THEN NULL ELSE nophaitra_vcsh END AS nophaitra_vcsh,
+      CASE WHEN isnan(vonhoa_tts) THEN NULL ELSE vonhoa_tts END AS vonhoa_tts,
+      published_on,
+      row_number() OVER (PARTITION BY mack, nam, quy
+        ORDER BY published_on DESC NULLS LAST,
+                 CASE WHEN isnan(eps) THEN NULL ELSE eps END DESC NULLS LAST) AS rn_
+    FROM fundamentals WHERE quy BETWEEN 1 AND 4 AND nam IS NOT NULL)
+  WHERE rn_ = 1
+)"""
+
 # DuckDB: mack -> sector for tickers with a known sector.
 SECTOR_MAP_SQL = """
 sector_map AS (
