@@ -140,8 +140,8 @@ v AS (SELECT f5 FROM f WHERE f5 IS NOT NULL)
 
 RETURN_QUANTILES_SQL = (
     _F5
-    + """SELECT q, quantile_cont(f5, q) AS value, count(*) AS n FROM v, (VALUES (0.05), (0.25), (0.5), (0.75), (0.95)) t(q)
-GROUP BY q"""
+    + """, a AS (SELECT quantile_cont(f5, [0.05, 0.25, 0.5, 0.75, 0.95]) AS vals, count(*) AS n FROM v)
+SELECT unnest([0.05, 0.25, 0.5, 0.75, 0.95]) AS q, unnest(vals) AS value, n FROM a"""
 )
 
 _Y1 = (
