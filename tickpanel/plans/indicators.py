@@ -188,7 +188,7 @@ FROM g"""
 )
 
 
-def _ema_sql_expr(value: str, span: float, w: str) -> str:
+def ema_sql_expr(value: str, span: float, w: str) -> str:
     a = 2.0 / (span + 1.0)
     return (
         f"list_reduce(list({value}) FILTER (WHERE {value} IS NOT NULL) OVER ({w} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), "
@@ -202,7 +202,7 @@ EMA_FEATURES_SQL = (
     + ", e AS (SELECT mack, date, "
     + ", ".join(
         f"CASE WHEN count(close) OVER (PARTITION BY mack ORDER BY date) > 0 THEN "
-        f"{_ema_sql_expr('close', s, 'PARTITION BY mack ORDER BY date')} END AS e{s}"
+        f"{ema_sql_expr('close', s, 'PARTITION BY mack ORDER BY date')} END AS e{s}"
         for s in EMA_SPANS
     )
     + " FROM clean_bars) SELECT mack, date, "
@@ -216,14 +216,14 @@ MACD_FEATURES_SQL = (
     + ", e AS (SELECT mack, date, "
     + ", ".join(
         f"CASE WHEN count(close) OVER (PARTITION BY mack ORDER BY date) > 0 THEN "
-        f"{_ema_sql_expr('close', s, 'PARTITION BY mack ORDER BY date')} END AS e{s}"
+        f"{ema_sql_expr('close', s, 'PARTITION BY mack ORDER BY date')} END AS e{s}"
         for s in (12, 26)
     )
     + " FROM clean_bars), "
     + "m AS (SELECT mack, date, lag(e12) OVER (PARTITION BY mack ORDER BY date) - "
     + "lag(e26) OVER (PARTITION BY mack ORDER BY date) AS macd FROM e), "
     + "s AS (SELECT mack, date, macd, CASE WHEN count(macd) OVER (PARTITION BY mack ORDER BY date) > 0 THEN "
-    + _ema_sql_expr("macd", 9, "PARTITION BY mack ORDER BY date")
+    + ema_sql_expr("macd", 9, "PARTITION BY mack ORDER BY date")
     + " END AS s9 FROM m) "
     + "SELECT mack, date, macd, lag(s9) OVER (PARTITION BY mack ORDER BY date) AS macd_signal, "
     + "macd - lag(s9) OVER (PARTITION BY mack ORDER BY date) AS macd_hist FROM s"
