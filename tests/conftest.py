@@ -1,6 +1,7 @@
-"""Shared fixtures: one local Spark session and the folder of test tables.
+"""Shared fixtures: one local Spark session and the folders of test tables.
 
-The folder holding the sf0.001 / sf0.01 / sf0.1 table sets comes from the
+The folder holding the sf0.001 / sf0.01 / sf0.1 table sets (and the small
+``odd`` set with nulls, repeated rows and repeated keys) comes from the
 TEST_DATA_DIR environment variable.
 """
 
@@ -38,3 +39,16 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_mid() -> str:
     return os.path.join(data_root(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    p = os.path.join(data_root(), "odd")
+    if not os.path.isdir(p):
+        pytest.skip("no odd table set")
+    return p
+
+
+@pytest.fixture
+def scratch(tmp_path) -> str:
+    return str(tmp_path)

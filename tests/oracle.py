@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same parquet tables."""
+"""Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -25,38 +25,45 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
+    try:
+        if pd.isna(v):
+            return None
+    except (TypeError, ValueError):
+        pass
     if hasattr(v, "item"):
         v = v.item()
     if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         v = v.replace(tzinfo=None)
+    if isinstance(v, bool):
+        return int(v)
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     return v
 
 
-def assert_same(spark_df, expected: pd.DataFrame, key: list[str], rel: float = 1e-6, abs_tol: float = 1e-9):
-    got = spark_df.toPandas()
+def _sort_key(row):
+    return tuple((0, "") if x is None else (1, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def rows_of(df: pd.DataFrame) -> list[tuple]:
+    return sorted((tuple(_norm(x) for x in r) for r in df.itertuples(index=False)), key=_sort_key)
+
+
+def assert_same(got: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-6, abs_tol: float = 1e-9):
+    """Same columns, same number of rows, and equal rows after sorting (floats within tolerance)."""
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     assert len(got) == len(expected), (len(got), len(expected))
-    if key:
-        got = got.sort_values(key).reset_index(drop=True)
-        expected = expected.sort_values(key).reset_index(drop=True)
     bad = []
-    for c in got.columns:
-        for i, (a, b) in enumerate(zip(got[c].tolist(), expected[c].tolist())):
-            a, b = _norm(a), _norm(b)
-            if a is None or b is None:
-                if not (a is None and b is None):
-                    bad.append((c, i, a, b))
-            elif isinstance(a, float) or isinstance(b, float):
-                if not math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol):
-                    bad.append((c, i, a, b))
-            elif hasattr(a, "isoformat") and hasattr(b, "isoformat"):
-                n = 10 if (type(a) is datetime.date or type(b) is datetime.date) else 19
-                if str(a)[:n] != str(b)[:n]:
-                    bad.append((c, i, a, b))
-            elif a != b:
-                bad.append((c, i, a, b))
-    assert not bad, f"{len(bad)} mismatches, first: {bad[:5]}"
+    for a, b in zip(rows_of(got), rows_of(expected)):
+        for c, x, y in zip(got.columns, a, b):
+            if x is None or y is None:
+                ok = x is None and y is None
+            elif isinstance(x, (int, float)) and isinstance(y, (int, float)):
+                ok = math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol)
+            else:
+                ok = x == y
+            if not ok:
+                bad.append((c, a, b))
+    assert not bad, f"{len(bad)} mismatches, first: {bad[:3]}"
