@@ -24,9 +24,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = local_session(cores=8, shuffle_partitions=8, app="tickpanel-tests")
-    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tickpanel-ckpt-"))
+    s = local_session(cores=8, shuffle_partitions=8, app="tickpanel-tests",
+                      checkpoint_dir=tempfile.mkdtemp(prefix="tickpanel-ckpt-"))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 

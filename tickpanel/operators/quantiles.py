@@ -78,6 +78,7 @@ def exact_quantiles(
 def _order_statistic(sub: DataFrame, rank: int, n: int, max_inside: int, cuts: int) -> float:
     """The ``rank``-th smallest value (0-based) of ``sub._x`` by bracket narrowing."""
     lo, hi, below, inside = None, None, 0, n
+    span = None
     probs = [i / cuts for i in range(1, cuts)]
     while inside > max_inside:
         part = sub
@@ -85,7 +86,13 @@ def _order_statistic(sub: DataFrame, rank: int, n: int, max_inside: int, cuts: i
             part = part.filter(F.col("_x") >= F.lit(lo))
         if hi is not None:
             part = part.filter(F.col("_x") < F.lit(hi))
-        splits = sorted(set(part.agg(F.percentile_approx("_x", probs, 4 * cuts).alias("s")).first()["s"]))
+        splits = set(part.agg(F.percentile_approx("_x", probs, 4 * cuts).alias("s")).first()["s"])
+        if span is not None:
+            # The bracket's largest value and midpoint are always cut points,
+            # so a bracket holding two or more distinct values always shrinks,
+            # even when heavy ties make every approximate cut the same value.
+            splits |= {span[1], span[0] + (span[1] - span[0]) / 2.0}
+        splits = sorted(splits)
         arr = F.array(*[F.lit(float(s)) for s in splits])
         idx = F.size(F.filter(arr, lambda s: s <= F.col("_x"))).alias("b")
         hist = {
@@ -103,6 +110,7 @@ def _order_statistic(sub: DataFrame, rank: int, n: int, max_inside: int, cuts: i
                 if r["mn"] == r["mx"]:
                     return float(r["mn"])
                 lo, hi, below, inside = bounds[b], bounds[b + 1], below + acc, c
+                span = (r["mn"], r["mx"])
                 break
             acc += c
     part = sub

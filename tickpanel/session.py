@@ -8,10 +8,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tickpanel") -> SparkSession:
-    """A local session with the settings the jobs assume (UTC, AQE, no UI)."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tickpanel",
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with the settings the jobs assume (UTC, AQE, no UI).
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` (a start-up setting) for
+    development runs; on a cluster the setting comes from the cluster.
+    """
+    b = SparkSession.builder
+    if checkpoint_dir:
+        b = b.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        b.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
