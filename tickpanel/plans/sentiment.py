@@ -7,12 +7,14 @@ is partially aggregated map side, so no task receives a hot ticker's raw rows.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpanel.functions.exprs import utc_date
 from tickpanel.operators import windows as W
 from tickpanel.plans.common import CLEAN_BARS_SQL, SCORED_ITEMS_SQL, SECTOR_MAP_SQL, bars, items, sectors_of
+from tickpanel.session import ensure_checkpoint_dir, scratch_path
 from tickpanel.sources import news as N
 from tickpanel.sources.tables import read_table
 
@@ -203,3 +205,50 @@ p AS (SELECT source, CAST(year(timezone('UTC', date)) AS INTEGER) AS year, count
         sum(CASE WHEN fetched_at - date > INTERVAL 1 DAY THEN 1 ELSE 0 END) AS late
       FROM n GROUP BY source, year)
 SELECT source, year, items, items / sum(items) OVER (PARTITION BY year) AS share, no_title, no_ticker, late FROM p"""
+
+
+INCREMENTAL_COLUMNS = [
+    "news_id", "mack", "news_day", "sent_pos", "sent_neu", "sent_neg", "sent_score", "sentiment_label",
+]
+
+
+def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def append_new_scores(spark: SparkSession, news: DataFrame, logits: DataFrame, table_dir: str) -> int:
+    """Append scores for headlines not yet in the scored table at ``table_dir``; return the rows appended.
+
+    Unscored ids are found by an anti-join of the distinct headlines having
+    logits against the news_id column of the table.  A run with nothing new
+    writes nothing, so reruns are free and the table holds each news_id once.
+    """
+    items = N.distinct_items(news, ["news_id", "mack", "date"]).select(
+        "news_id", N.normalise_ticker("mack").alias("mack"), utc_date("date").alias("news_day")
+    )
+    new = items.join(N.score_logits(logits), "news_id", "inner")
+    done = _read_if_exists(spark, table_dir)
+    if done is not None:
+        new = new.join(done.select("news_id"), "news_id", "left_anti")
+    new = new.select(*INCREMENTAL_COLUMNS).checkpoint(eager=True)
+    n = new.count()
+    if n:
+        new.write.mode("append").parquet(table_dir)
+    return n
+
+
+def headline_scores_incremental(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Bring the scored-news table at ``table_dir`` up to date with the input and return it.
+
+    Default table: a fresh folder under the checkpoint root.  Calling it again
+    on the same folder appends only headlines that arrived since.
+    """
+    ensure_checkpoint_dir(spark)
+    table_dir = table_dir or scratch_path(spark, "scored_news")
+    append_new_scores(
+        spark, read_table(spark, data_dir, "news"), read_table(spark, data_dir, "headline_logits"), table_dir
+    )
+    return spark.read.parquet(table_dir)
