@@ -185,3 +185,19 @@ def test_explanations_cover_every_feature(spark, sf_mid, job):
     out = getattr(models, job)(spark, sf_mid).toPandas()
     g = out["feature_group"].iloc[0]
     assert sorted(out["feature"]) == sorted(panel.FEATURE_GROUPS[g])
+
+
+def test_panel_matches_asof_and_sentiment_jobs(spark, sf_mid):
+    from tickpanel.plans import fundamentals
+
+    p = panel.build_panel(spark, sf_mid, drop_critical=False).alias("p")
+    f = fundamentals.fundamentals_asof_daily(spark, sf_mid).alias("f")
+    s = sentiment.sentiment_on_bars(spark, sf_mid).alias("s")
+    j = p.join(f, ["mack", "date"]).join(s, ["mack", "date"])
+    assert j.count() == p.count()
+    diff = F.lit(0)
+    for c in [*panel.FUNDAMENTAL, "sent_pos_mean", "sent_pos_std", "sent_neu_mean", "sent_score_mean",
+              "sent_score_std", "news_count"]:
+        other = F.col(f"f.{c}") if c in panel.FUNDAMENTAL else F.col(f"s.{c}")
+        diff = diff + F.when(~F.col(f"p.{c}").eqNullSafe(other) & ~(F.abs(F.col(f"p.{c}") - other) < 1e-12), 1).otherwise(0)
+    assert j.filter(diff > 0).count() == 0
