@@ -39,7 +39,7 @@ RETURN_FEATURES = [f"ret_{k}d" for k in LAG_RETURN_ROWS]
 HIDDEN_LAYERS = (16, 8)
 MAX_ITER = 200
 HOLDOUT_SHARE = 20  # percent of labelled headlines held out for the quality check
-TEXT_FEATURES = 1 << 18
+TEXT_FEATURES = 1 << 16  # hashed slots per n-gram order (unigrams, bigrams)
 
 
 def _mlp_pipeline(features: list[str], hidden=HIDDEN_LAYERS, max_iter: int = MAX_ITER, seed: int = 42) -> Pipeline:
@@ -159,7 +159,7 @@ def _scorer_pipeline(reg: float = 0.02) -> Pipeline:
             VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_tf"),
             IDF(inputCol="_tf", outputCol="_features", minDocFreq=2),
             LogisticRegression(featuresCol="_features", labelCol="class", family="multinomial",
-                               regParam=reg, maxIter=100),
+                               regParam=reg, maxIter=60),
         ]
     )
 
