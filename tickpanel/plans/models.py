@@ -94,7 +94,8 @@ def feature_group_ablation(spark: SparkSession, data_dir: str, split_date: str =
     """
     rows = stacked_rows(spark, data_dir, REG_LABEL)
     nets, test, ok = _fit_split(rows, ["group"], "regression", split_date)
-    pred = nets.transform(test)
+    # scored once: every metric below is another aggregate over the same predictions
+    pred = nets.transform(test).persist()
     m = test_metrics(pred, ["group"]).join(ok, "group")
     return m.select(
         F.col("group").alias("feature_group"), F.col("features").cast("int").alias("features"),
@@ -115,7 +116,7 @@ def sector_feature_grid(spark: SparkSession, data_dir: str, split_date: str = SP
     rows = stacked_rows(spark, data_dir, CLS_LABEL, keys=["sector"])
     keys = ["sector", "group"]
     nets, test, _ = _fit_split(rows, keys, "classification", split_date)
-    pred = nets.transform(test, out="prob")
+    pred = nets.transform(test, out="prob").persist()
     counts = M.binary_counts(pred, keys, F.col("y"), (F.col("prob") >= 0.5).cast("int"))
     acc = M.binary_scores(counts).select(*keys, "accuracy")
     auc = M.auc(pred.withColumn("t", F.col("y").cast("int")), keys, "t", "prob")
@@ -170,7 +171,7 @@ def _fold_scores(rows: DataFrame, keys: list[str], metric: str, folds: int = FOL
     train, test = _fold_rows(rows, keys, folds)
     fk = [*keys, "fold"]
     nets = fit_keyed_nets(train, fk, kind=kind)
-    pred = nets.transform(test)
+    pred = nets.transform(test).persist()
     if metric == "auc":
         s = M.auc(pred.withColumn("t", F.col("y").cast("int")), fk, "t", "yhat", out="score")
     else:
