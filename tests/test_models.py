@@ -201,3 +201,11 @@ def test_panel_matches_asof_and_sentiment_jobs(spark, sf_mid):
         other = F.col(f"f.{c}") if c in panel.FUNDAMENTAL else F.col(f"s.{c}")
         diff = diff + F.when(~F.col(f"p.{c}").eqNullSafe(other) & ~(F.abs(F.col(f"p.{c}") - other) < 1e-12), 1).otherwise(0)
     assert j.filter(diff > 0).count() == 0
+
+
+def test_multi_horizon_and_results_table(spark, sf_mid):
+    m = models.multi_horizon_models(spark, sf_mid, group="Technical").toPandas()
+    assert sorted(m["horizon"]) == [1, 5, 10]
+    t = models.model_results_table(spark, sf_mid).toPandas()
+    assert {"Random walk", "AR(1)"} <= set(t["model"])
+    assert set(t[t["kind"] == "network"]["model"]) <= set(panel.FEATURE_GROUPS)

@@ -50,12 +50,22 @@ def _train_flag(split_date: str):
     return F.col("date") < F.lit(split_date).cast("date")
 
 
+def panel_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature panel written once to the checkpoint folder, for jobs that read it several times."""
+    ensure_checkpoint_dir(spark)
+    return build_panel(spark, data_dir).checkpoint(eager=True)
+
+
 def stacked_rows(spark: SparkSession, data_dir: str, label: str, keys: list[str] | None = None,
-                 groups: dict[str, list[str]] | None = None) -> DataFrame:
-    """Panel rows stacked per feature group, complete cases only, checkpointed once."""
+                 groups: dict[str, list[str]] | None = None, panel: DataFrame | None = None) -> DataFrame:
+    """Panel rows stacked per feature group, complete cases only, checkpointed once.
+
+    ``panel`` is an already built panel to reuse; by default it is built here.
+    """
     ensure_checkpoint_dir(spark)
     keys = keys or []
-    rows = group_rows(build_panel(spark, data_dir), ["mack", "date", *keys], label, groups)
+    p = panel if panel is not None else build_panel(spark, data_dir)
+    rows = group_rows(p, ["mack", "date", *keys], label, groups)
     return rows.checkpoint(eager=True)
 
 
@@ -86,13 +96,14 @@ def _fit_split(rows: DataFrame, keys: list[str], kind: str, split_date: str, see
     return nets, test, ok
 
 
-def feature_group_ablation(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
+def feature_group_ablation(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE,
+                           panel: DataFrame | None = None) -> DataFrame:
     """One neural regressor of the next-day log return per feature group; test metrics per group.
 
     Columns: feature_group, features, n_train, n_test, r2, rmse, mae,
     accuracy / precision / recall / f1 of the predicted direction, auc.
     """
-    rows = stacked_rows(spark, data_dir, REG_LABEL)
+    rows = stacked_rows(spark, data_dir, REG_LABEL, panel=panel)
     nets, test, ok = _fit_split(rows, ["group"], "regression", split_date)
     # scored once: every metric below is another aggregate over the same predictions
     pred = nets.transform(test).persist()
@@ -247,9 +258,10 @@ def paired_group_cv(spark: SparkSession, data_dir: str, group_a: str = "Technica
     )
 
 
-def best_group(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE) -> str:
+def best_group(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE,
+               panel: DataFrame | None = None) -> str:
     """Feature group with the highest test R-squared (ties: name); a single-row result."""
-    a = feature_group_ablation(spark, data_dir, split_date)
+    a = feature_group_ablation(spark, data_dir, split_date, panel=panel)
     r = a.orderBy(F.col("r2").desc_nulls_last(), "feature_group").select("feature_group").first()
     if r is None:
         raise ValueError("no feature group has enough rows to train a model")
@@ -257,8 +269,9 @@ def best_group(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE)
 
 
 def _best_model(spark: SparkSession, data_dir: str, split_date: str):
-    g = best_group(spark, data_dir, split_date)
-    rows = stacked_rows(spark, data_dir, REG_LABEL, groups={g: FEATURE_GROUPS[g]})
+    p = panel_once(spark, data_dir)
+    g = best_group(spark, data_dir, split_date, panel=p)
+    rows = stacked_rows(spark, data_dir, REG_LABEL, groups={g: FEATURE_GROUPS[g]}, panel=p)
     nets, test, _ = _fit_split(rows, ["group"], "regression", split_date)
     return g, nets, rows, test
 
@@ -366,3 +379,82 @@ def shapley_attributions(spark: SparkSession, data_dir: str, rows: int = SHAPLEY
     return phis.groupBy("feature_pos").agg(
         F.avg(F.abs("phi")).alias("mean_abs_shap"), F.count(F.lit(1)).cast("int").alias("rows"),
     ).select(F.lit(g).alias("feature_group"), name_of.alias("feature"), "mean_abs_shap", "rows")
+
+
+SECTOR_MIN_ROWS = 300
+HORIZON_GROUP = "All"
+
+
+def sector_best_group_models(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE,
+                             min_rows: int = SECTOR_MIN_ROWS) -> DataFrame:
+    """One regressor per sector on the best feature group; test metrics per sector.
+
+    The best group is the one with the highest test R-squared overall.
+    Sectors with fewer than ``min_rows`` panel rows are left out.  Columns:
+    sector, feature_group, samples (panel rows of the sector), n_train,
+    n_test, r2, rmse, mae, accuracy (of the predicted direction).
+    """
+    p = panel_once(spark, data_dir)
+    g = best_group(spark, data_dir, split_date, panel=p)
+    samples = p.groupBy("sector").agg(F.count(F.lit(1)).cast("bigint").alias("samples"))
+    big = samples.filter(F.col("samples") >= min_rows)
+    rows = stacked_rows(spark, data_dir, REG_LABEL, keys=["sector"], groups={g: FEATURE_GROUPS[g]}, panel=p)
+    rows = rows.join(F.broadcast(big.select("sector")), "sector", "left_semi")  # one row per sector
+    keys = ["sector", "group"]
+    nets, test, ok = _fit_split(rows, keys, "regression", split_date)
+    pred = nets.transform(test).persist()
+    m = test_metrics(pred, keys).join(ok, keys).join(big, "sector")
+    return m.select(
+        "sector", F.col("group").alias("feature_group"), "samples", F.col("n_train").cast("bigint").alias("n_train"),
+        "n_test", "r2", "rmse", "mae", "accuracy",
+    )
+
+
+def multi_horizon_models(spark: SparkSession, data_dir: str, group: str = HORIZON_GROUP,
+                         split_date: str = SPLIT_DATE) -> DataFrame:
+    """Regressors of the 1, 5 and 10-row forward log return on one feature group, test metrics per horizon.
+
+    The panel is read once: each row explodes into one (horizon, target)
+    pair per horizon, and the three networks train in the same pass.
+    """
+    cols = FEATURE_GROUPS[group]
+    p = build_panel(spark, data_dir)
+    feats_ok = F.lit(True)
+    for c in cols:
+        feats_ok = feats_ok & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    per_h = F.array(*[F.struct(F.lit(h).alias("horizon"), F.col(f"fwd_logret_{h}").alias("y")) for h in (1, 5, 10)])
+    ensure_checkpoint_dir(spark)
+    rows = (
+        p.filter(feats_ok)
+        .select("mack", "date", F.array(*[F.col(c).cast("double") for c in cols]).alias("x"), F.explode(per_h).alias("_h"))
+        .select("mack", "date", "_h.horizon", "x", "_h.y")
+        .filter(F.col("y").isNotNull())
+        .checkpoint(eager=True)
+    )
+    nets, test, ok = _fit_split(rows, ["horizon"], "regression", split_date)
+    pred = nets.transform(test).persist()
+    m = test_metrics(pred, ["horizon"]).join(ok, "horizon")
+    return m.select(
+        F.col("horizon").cast("int").alias("horizon"), F.lit(group).alias("feature_group"),
+        F.col("n_train").cast("bigint").alias("n_train"), "n_test", "r2", "rmse", "mae", "accuracy",
+    )
+
+
+def model_results_table(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
+    """The results table: one row per feature-group model plus the random-walk and AR(1) baselines.
+
+    Columns: model, kind ("network" or "baseline"), n_test and the metric
+    columns; a metric a row does not have is null.
+    """
+    from tickpanel.plans.baselines import ar1_baseline, random_walk_baseline
+
+    nets = feature_group_ablation(spark, data_dir, split_date).select(
+        F.col("feature_group").alias("model"), F.lit("network").alias("kind"), "n_test", *METRIC_COLS
+    )
+    rw = random_walk_baseline(spark, data_dir, split_date).select(
+        F.lit("Random walk").alias("model"), F.lit("baseline").alias("kind"), "n_test", *METRIC_COLS
+    )
+    ar = ar1_baseline(spark, data_dir, split_date).select(
+        F.lit("AR(1)").alias("model"), F.lit("baseline").alias("kind"), "n_test", *METRIC_COLS
+    )
+    return nets.unionByName(rw, allowMissingColumns=True).unionByName(ar, allowMissingColumns=True)
