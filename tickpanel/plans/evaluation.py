@@ -313,10 +313,13 @@ def poisson_weight(*cols) -> F.Column:
     return w.cast("double")
 
 
-def _resampled(ev: DataFrame, resamples: int, seed: int) -> DataFrame:
+ROW_IDS = ("model", "mack", "date", "horizon")
+
+
+def _resampled(ev: DataFrame, resamples: int, seed: int, ids=ROW_IDS) -> DataFrame:
     b = F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("b")
     rows = ev.select("*", b)
-    w = poisson_weight(F.lit(seed), "model", "mack", "date", "horizon", "b")
+    w = poisson_weight(F.lit(seed), *ids, "b")
     return rows.withColumn("w", w).filter(F.col("w") > 0)
 
 
@@ -327,9 +330,17 @@ def bootstrap_r2_ci(spark: SparkSession, data_dir: str, resamples: int = BOOTSTR
     SSE), so the resampling is one partially aggregated group-by on
     (model, resample).
     """
-    ev = eval_rows(spark, data_dir)
+    return r2_with_interval(eval_rows(spark, data_dir), resamples, seed)
+
+
+def r2_with_interval(ev: DataFrame, resamples: int = BOOTSTRAP_RESAMPLES, seed: int = 42, ids=ROW_IDS) -> DataFrame:
+    """Per model: n, R-squared and its 95% Poisson-bootstrap percentile interval.
+
+    ``ev`` holds model, y, yhat and the row identifier columns ``ids``
+    (hashed with the seed and the resample number to draw each weight).
+    """
     base = M.regression_metrics(ev, ["model"]).select("model", "n", "r2")
-    rs = _resampled(ev, resamples, seed)
+    rs = _resampled(ev, resamples, seed, ids)
     e = F.col("y") - F.col("yhat")
     per = rs.groupBy("model", "b").agg(
         F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("y")).alias("sy"),

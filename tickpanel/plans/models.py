@@ -458,3 +458,17 @@ def model_results_table(spark: SparkSession, data_dir: str, split_date: str = SP
         F.lit("AR(1)").alias("model"), F.lit("baseline").alias("kind"), "n_test", *METRIC_COLS
     )
     return nets.unionByName(rw, allowMissingColumns=True).unionByName(ar, allowMissingColumns=True)
+
+
+def best_model_ci(spark: SparkSession, data_dir: str, resamples: int = 1000, split_date: str = SPLIT_DATE,
+                  seed: int = 42) -> DataFrame:
+    """The best feature group's refitted model with its test R-squared and 95% bootstrap interval.
+
+    Columns: model (the feature group), n, r2, ci_low, ci_high.  The
+    interval comes from Poisson-weighted resamples of the test predictions,
+    summed per resample, so no resample is ever materialised as rows in one task.
+    """
+    from tickpanel.plans.evaluation import r2_with_interval
+
+    pred = best_model_refit(spark, data_dir, split_date).withColumnRenamed("feature_group", "model")
+    return r2_with_interval(pred, resamples, seed, ids=("model", "mack", "date"))
