@@ -28,7 +28,8 @@ from tickpanel.operators import metrics as M
 from tickpanel.operators import windows as W
 from tickpanel.plans.common import SPLIT_DATE, bars
 from tickpanel.plans.indicators import LAG_RETURN_ROWS, add_lagged_returns
-from tickpanel.plans.panel import FEATURE_GROUPS, MIN_ROWS, build_panel
+from tickpanel.plans.models import panel_once
+from tickpanel.plans.panel import FEATURE_GROUPS, MIN_ROWS
 from tickpanel.session import scratch_path
 from tickpanel.sources.news import distinct_items
 from tickpanel.sources.tables import read_table
@@ -115,7 +116,8 @@ def weight_impact_by_sector(spark: SparkSession, data_dir: str, group: str = "Te
     class are left out.  Rows: feature; columns: one per sector.
     """
     feats = FEATURE_GROUPS[group]
-    p = build_panel(spark, data_dir).filter(F.col("date") < F.lit(split_date).cast("date"))
+    # written once: every sector's fit below reads it again
+    p = panel_once(spark, data_dir).filter(F.col("date") < F.lit(split_date).cast("date"))
     p = p.dropna(subset=[*feats, "deadzone_label"]).withColumn("label", F.col("deadzone_label").cast("double"))
     sizes = p.groupBy("sector").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("label").alias("k")).collect()
     cells = []
