@@ -30,7 +30,7 @@ from tickpanel.plans.common import SPLIT_DATE, bars
 from tickpanel.plans.indicators import LAG_RETURN_ROWS, add_lagged_returns
 from tickpanel.plans.models import panel_once
 from tickpanel.plans.panel import FEATURE_GROUPS, MIN_ROWS
-from tickpanel.session import scratch_path
+from tickpanel.session import ensure_checkpoint_dir, scratch_path
 from tickpanel.sources.news import distinct_items
 from tickpanel.sources.tables import read_table
 
@@ -169,8 +169,8 @@ def _scorer_pipeline(reg: float = 0.02) -> Pipeline:
 def headline_scorer(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 17) -> DataFrame:
     """Train a three-class headline scorer on the hand labels and score every distinct headline.
 
-    A seeded hash of news_id holds out ``HOLDOUT_SHARE`` percent of the
-    labels; the scorer is trained on the rest, its held-out accuracy and the
+    A seeded random draw holds out ``HOLDOUT_SHARE`` percent of the labels;
+    the scorer is trained on the rest, and its held-out accuracy and the
     majority-label share are written next to the saved model and logged.
     The fitted pipeline and the scored table are written under ``out_dir``
     (default: a fresh folder under the checkpoint root) and the scored table
@@ -184,8 +184,11 @@ def headline_scorer(spark: SparkSession, data_dir: str, out_dir: str | None = No
     labels = read_table(spark, data_dir, "headline_labels").select(
         "news_id", (F.col("label") + 1).cast("double").alias("class")
     )
-    lab = news.join(labels, "news_id")
-    held = F.pmod(F.xxhash64("news_id", F.lit(seed)), F.lit(100)) < HOLDOUT_SHARE
+    # one seeded draw per labelled headline, written once, so the fit and the
+    # held-out check below see the same split
+    ensure_checkpoint_dir(spark)
+    lab = news.join(labels, "news_id").withColumn("_u", F.rand(seed)).checkpoint(eager=True)
+    held = F.col("_u") < F.lit(HOLDOUT_SHARE / 100.0)
     model = _scorer_pipeline().fit(lab.filter(~held))
     model.write().overwrite().save(f"{out_dir}/model")
 
