@@ -13,6 +13,7 @@ from tickpanel.plans import (
     indicators,
     ingest,
     sentiment,
+    signals,
     splits,
     targets,
 )
@@ -75,6 +76,8 @@ CASES = [
     (baselines.ar1_baseline, baselines.AR1_BASELINE_SQL),
     (baselines.ar1_by_sector, baselines.AR1_BY_SECTOR_SQL),
     (baselines.baseline_fold_r2, baselines.BASELINE_FOLD_R2_SQL),
+    (signals.atr_adx, signals.ATR_ADX_SQL),
+    (signals.decile_returns, signals.DECILE_RETURNS_SQL),
 ]
 
 WRITING = [

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tickpanel.functions.exprs import safe_div
 from tickpanel.operators import windows as W
-from tickpanel.plans.common import bars
+from tickpanel.plans.common import CLEAN_BARS_SQL, EVAL_ROWS_SQL, bars
 from tickpanel.plans.evaluation import eval_rows
+from tickpanel.plans.indicators import ema_sql_expr
 from tickpanel.plans.panel import build_panel
 
 SENTIMENT_LAGS = (1, 3, 5)
@@ -113,3 +114,53 @@ def decile_returns(spark: SparkSession, data_dir: str, deciles: int = DECILES) -
         F.count(F.lit(1)).cast("bigint").alias("days"), F.lit(None).cast("bigint").alias("rows"),
     )
     return per.unionByName(spread).withColumn("decile", F.col("decile").cast("int"))
+
+
+# ---------------------------------------------------------------------------
+# Reference queries (DuckDB) over the raw tables.
+# ---------------------------------------------------------------------------
+
+def _atr_adx_sql(n: int = WILDER) -> str:
+    span = 2 * n - 1
+    w = "PARTITION BY mack ORDER BY date"
+
+    def ema(col: str) -> str:
+        return f"CASE WHEN count({col}) OVER ({w}) > 0 THEN {ema_sql_expr(col, span, w)} END"
+
+    return (
+        "WITH " + CLEAN_BARS_SQL + f""",
+b AS (
+  SELECT mack, date, high, low, close, lag(close) OVER ({w}) AS pc,
+         high - lag(high) OVER ({w}) AS up, lag(low) OVER ({w}) - low AS dn
+  FROM clean_bars),
+t AS (
+  SELECT mack, date,
+    CASE WHEN high IS NOT NULL AND low IS NOT NULL AND pc IS NOT NULL
+         THEN greatest(high - low, abs(high - pc), abs(low - pc)) END AS tr,
+    CASE WHEN up > dn AND up > 0 THEN up WHEN up IS NOT NULL AND dn IS NOT NULL THEN 0.0 END AS pdm,
+    CASE WHEN dn > up AND dn > 0 THEN dn WHEN up IS NOT NULL AND dn IS NOT NULL THEN 0.0 END AS mdm
+  FROM b),
+s AS (SELECT mack, date, {ema('tr')} AS atr, {ema('pdm')} AS spdm, {ema('mdm')} AS smdm FROM t),
+d AS (SELECT *, 100.0 * spdm / NULLIF(atr, 0) AS pdi, 100.0 * smdm / NULLIF(atr, 0) AS mdi FROM s),
+x AS (SELECT *, 100.0 * abs(pdi - mdi) / NULLIF(pdi + mdi, 0) AS dx FROM d),
+y AS (SELECT *, {ema('dx')} AS adx FROM x)
+SELECT mack, date, lag(atr) OVER ({w}) AS atr_{n}, lag(pdi) OVER ({w}) AS plus_di_{n},
+       lag(mdi) OVER ({w}) AS minus_di_{n}, lag(adx) OVER ({w}) AS adx_{n}
+FROM y"""
+    )
+
+
+ATR_ADX_SQL = _atr_adx_sql()
+
+DECILE_RETURNS_SQL = EVAL_ROWS_SQL + f""",
+dec AS (SELECT model, date, y, ntile({DECILES}) OVER (PARTITION BY model, date ORDER BY yhat, mack) AS decile FROM ev),
+daily AS (SELECT model, date, decile, avg(y) AS r, count(*) AS n FROM dec GROUP BY model, date, decile),
+per AS (
+  SELECT model, decile, avg(r) AS mean_return, stddev_samp(r) AS std_return, count(*) AS days, sum(n) AS rows
+  FROM daily GROUP BY model, decile),
+sp AS (
+  SELECT model, date, max(CASE WHEN decile = {DECILES} THEN r END) - max(CASE WHEN decile = 1 THEN r END) AS s
+  FROM daily GROUP BY model, date)
+SELECT model, decile, mean_return, std_return, days, CAST(rows AS BIGINT) AS rows FROM per
+UNION ALL
+SELECT model, 0, avg(s), stddev_samp(s), count(*), NULL FROM sp WHERE s IS NOT NULL GROUP BY model"""
