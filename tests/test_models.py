@@ -209,3 +209,11 @@ def test_multi_horizon_and_results_table(spark, sf_mid):
     t = models.model_results_table(spark, sf_mid).toPandas()
     assert {"Random walk", "AR(1)"} <= set(t["model"])
     assert set(t[t["kind"] == "network"]["model"]) <= set(panel.FEATURE_GROUPS)
+
+
+def test_paired_cv_uses_the_same_rows_for_both_groups(spark, sf_mid):
+    out = models.paired_group_cv(spark, sf_mid).toPandas()
+    assert sorted(out["fold"]) == [1, 2, 3, 4, 5]
+    assert (out["n_test"] > 0).all()
+    assert np.allclose(out["diff"], out["r2_a"] - out["r2_b"])
+    assert out["p_value"].nunique() == 1

@@ -228,10 +228,11 @@ def paired_group_cv(spark: SparkSession, data_dir: str, group_a: str = "Technica
     common = p.filter(ok)
     ensure_checkpoint_dir(spark)
     rows = group_rows(common, ["mack", "date"], REG_LABEL, {group_a: cols_a, group_b: cols_b}).checkpoint(eager=True)
-    train, test = _fold_rows(rows.withColumn("_pair", F.lit(1)), ["_pair"], folds)
+    # both groups hold the same rows, so positions counted per group give both the same folds
+    train, test = _fold_rows(rows, ["group"], folds)
     fk = ["group", "fold"]
-    nets = fit_keyed_nets(train.drop("_pair"), fk, kind="regression")
-    pred = nets.transform(test.drop("_pair"))
+    nets = fit_keyed_nets(train, fk, kind="regression")
+    pred = nets.transform(test)
     r2 = M.regression_metrics(pred, fk).select(*fk, "n", "r2")
     wide = r2.groupBy("fold").agg(
         F.max(F.when(F.col("group") == group_a, F.col("r2"))).alias("r2_a"),
