@@ -217,3 +217,17 @@ def test_paired_cv_uses_the_same_rows_for_both_groups(spark, sf_mid):
     assert (out["n_test"] > 0).all()
     assert np.allclose(out["diff"], out["r2_a"] - out["r2_b"])
     assert out["p_value"].nunique() == 1
+
+
+def test_keyed_ridge_equals_direct_solve(spark):
+    data = _rows(spark, 500, 21, lambda r: r[0] - 0.3 * r[2] ** 2, "a") + _rows(spark, 300, 22, lambda r: r[1], "b")
+    df = spark.createDataFrame(data, "k string, x array<double>, y double").repartition(5)
+    nets = fit_keyed_nets(df, ["k"], kind="regression", hidden=8, ridge=0.5)
+    for key in ("a", "b"):
+        x = np.array([r[1] for r in data if r[0] == key])
+        y = np.array([r[2] for r in data if r[0] == key])
+        h = nets.hidden_of((key,), x)
+        reg = 0.5 * np.eye(h.shape[1])
+        reg[-1, -1] = 0.0
+        want = np.linalg.solve(h.T @ h + reg, h.T @ y)
+        assert np.allclose(nets.w_out[(key,)], want, rtol=1e-7, atol=1e-9)
