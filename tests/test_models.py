@@ -231,3 +231,11 @@ def test_keyed_ridge_equals_direct_solve(spark):
         reg[-1, -1] = 0.0
         want = np.linalg.solve(h.T @ h + reg, h.T @ y)
         assert np.allclose(nets.w_out[(key,)], want, rtol=1e-7, atol=1e-9)
+
+
+@pytest.mark.parametrize("metric", ["r2", "auc"])
+def test_rolling_cv_scores_five_folds(spark, sf_mid, metric):
+    out = models.rolling_cv_scores(spark, sf_mid, metric=metric).toPandas()
+    assert len(out) > 0 and (out["folds"] == 5).all() and (out["metric"] == metric).all()
+    if metric == "auc":
+        assert out["mean_score"].between(0, 1).all()
