@@ -239,3 +239,15 @@ def test_rolling_cv_scores_five_folds(spark, sf_mid, metric):
     assert len(out) > 0 and (out["folds"] == 5).all() and (out["metric"] == metric).all()
     if metric == "auc":
         assert out["mean_score"].between(0, 1).all()
+
+
+def test_best_model_interval_brackets_its_r2(spark, sf_mid):
+    r = models.best_model_ci(spark, sf_mid, resamples=200).first()
+    assert r["model"] in panel.FEATURE_GROUPS and r["n"] > 0
+    assert r["ci_low"] <= r["r2"] <= r["ci_high"]
+
+
+def test_sector_models_use_one_group_and_big_sectors(spark, sf_mid):
+    out = models.sector_best_group_models(spark, sf_mid).toPandas()
+    assert out["feature_group"].nunique() == 1
+    assert (out["samples"] >= models.SECTOR_MIN_ROWS).all() and out["sector"].is_unique
