@@ -251,3 +251,9 @@ def test_sector_models_use_one_group_and_big_sectors(spark, sf_mid):
     out = models.sector_best_group_models(spark, sf_mid).toPandas()
     assert out["feature_group"].nunique() == 1
     assert (out["samples"] >= models.SECTOR_MIN_ROWS).all() and out["sector"].is_unique
+
+
+def test_mlp_direction_report_one_row(spark, sf_mid):
+    r = learners.mlp_direction_report(spark, sf_mid).first()
+    rows = learners.direction_rows(spark, sf_mid).filter(F.col("date") >= F.lit("2023-01-01").cast("date")).count()
+    assert r["n"] == rows and 0.0 <= r["auc"] <= 1.0 and 0.0 <= r["accuracy"] <= 1.0
