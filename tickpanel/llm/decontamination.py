@@ -58,7 +58,7 @@ def _signed(found: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarra
 def _shingle_map(shingles: DataFrame) -> tuple[np.ndarray, int]:
     """One bit for each shingle's lowest bits; the size follows the number of shingles up to MAP_BITS."""
     n = shingles.count()
-    bits = min(MAP_BITS, max(1 << 16, 1 << (32 * max(n, 1) - 1).bit_length()))
+    bits = min(MAP_BITS, max(1 << 16, 1 << (512 * max(n, 1) - 1).bit_length()))
     slot = F.col("shingle").bitwiseAND(F.lit(bits - 1))
     words = shingles.groupBy(F.shiftright(slot, 5).alias("w")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shingle & 31 as int))")).alias("v")).toPandas()
     table = np.zeros(bits // 32, np.uint32)

@@ -73,6 +73,14 @@ class Words:
         """Words lo to hi (exclusive), joined by blanks."""
         return b" ".join(self.data[s:e].tobytes() for s, e in zip(self.start[lo:hi], self.end[lo:hi], strict=True)).decode("utf-8", "replace")
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Index and hash of the first ``size`` bytes of every longer word."""
+        at = np.flatnonzero(self.end - self.start > size)
+        h = np.full(len(at), size, np.uint64)
+        for k in range(size):
+            h = (h << np.uint64(8)) | self.data[self.start[at] + k]
+        return at, mixed(h)
+
     def shingles(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Index of the first word and hash of every run of ``size`` words that lies within one row."""
         n = len(self.start) - size + 1
