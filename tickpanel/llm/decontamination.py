@@ -73,10 +73,10 @@ def _hits(table: np.ndarray, mask: int, h: np.ndarray) -> np.ndarray:
 
 def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """One row for each document: doc_id, text_key, n_words, n_hit, item_ids (sorted).
+    """One row for each document: doc_id, row_key, n_words, n_hit, item_ids (sorted).
 
     ``n_hit`` counts the document's words that lie inside an occurrence of a window of any item; ``item_ids`` names the
-    items with such windows. ``text_key`` is xxhash64 of the text and tells apart rows that share an id. Null and empty
+    items with such windows. ``row_key`` is a hash of id and text and tells apart rows that share an id. Null and empty
     texts have no words and no hits; repeated documents and items are handled one by one, and other columns are ignored.
     """
     spark = docs.sparkSession
@@ -119,12 +119,12 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
                         lo, hi = max(int(words.first[r]), w - WINDOW + k), min(int(words.first[r + 1]), w + WINDOW)
                         places[row + r].append({"shingle": int(h[i].view(np.int64)), "word": w - int(words.first[r]), "before": w - lo, "around": words.text(lo, hi)})
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(n_words), pa.array(places, type=place_type)],
-                                  names=["doc_id", "text_key", "n_words", "places"])
+                                  names=["doc_id", "row_key", "n_words", "places"])
 
     place_type = pa.list_(pa.struct([("shingle", pa.int64()), ("word", pa.int32()), ("before", pa.int32()), ("around", pa.string())]))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    found = stored(texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-                   .mapInArrow(search, f"doc_id {id_type}, text_key bigint, n_words int, places {_PLACE}")
+    found = stored(texts.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
+                   .mapInArrow(search, f"doc_id {id_type}, row_key bigint, n_words int, places {_PLACE}")
                    .withColumn("row", F.monotonically_increasing_id()), "benchmark-places")
 
     around = F.split("around", " ")
@@ -141,8 +141,8 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
                        a.n + greatest(s.lo + s.size - greatest(s.lo, a.reached), 0) as n, greatest(a.reached, s.lo + s.size) as reached)).n""").alias("n_hit")))
     in_items = (matched.select("row", "window").distinct().join(windows.select("window", "item_id").distinct(), "window")
                 .groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids")))
-    return (found.select("row", "doc_id", "text_key", "n_words").join(hit.join(in_items, "row"), "row", "left")
-            .select("doc_id", "text_key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+    return (found.select("row", "doc_id", "row_key", "n_words").join(hit.join(in_items, "row"), "row", "left")
+            .select("doc_id", "row_key", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))
 
 
