@@ -91,6 +91,7 @@ def fit_spans(docs: DataFrame, text_col: str = "text", sample_docs: int = SAMPLE
     """SQL condition on a proposed span x: whether to redact it. Without proposed spans of both kinds, certain or not, none is."""
     share = min(1.0, sample_docs / max(docs.count(), 1))
     picked = docs.select(F.col(text_col).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    picked = stored(picked, "sampled-documents")  # else the optimizer searches all texts for spans before it picks some
     spans = _proposed(picked, F.col("text"), "strict", "loose").select((F.pmod(F.hash("text"), F.lit(3)) == 0).alias("held_out"), F.explode("loose").alias("x"))
     rows = stored(spans.select("held_out", F.col("x.certain").cast("double").alias("label"), *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]), "proposed-spans")
     known = {(r["held_out"], r["label"]) for r in rows.select("held_out", "label").distinct().collect()}
