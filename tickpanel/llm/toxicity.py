@@ -27,7 +27,7 @@ IDENTITY_TERMS = (
     ("young", "old", "black", "white", "gay", "straight", "trans", "disabled", "deaf", "blind", "jewish", "asian", "african"),
 )
 #: Labelled texts that a fit uses at most, picked by a hash of their id.
-SAMPLE_ROWS = 6000
+SAMPLE_ROWS = 4000
 #: Words and stems that get a weight beside the identity terms: those that tell the labels apart best.
 VOCABULARY = 400
 #: Bytes of a stem. Stems know an insult in forms that the labelled texts lack.
