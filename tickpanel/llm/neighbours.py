@@ -88,7 +88,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "vec_id
         return spark.createDataFrame([], result)
     rows, total = rows.where(F.size("v") == usual["n"]), usual["count"]
     parts = int(min(max(total // PART_ROWS, 1), MAX_PARTS))
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("v").toArrow()["v"].combine_chunks()
+    few = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 2_000_000 * SAMPLE_ROWS / total  # so that tasks don't send SAMPLE_ROWS each
+    sample = rows.where(few).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("v").toArrow()["v"].combine_chunks()
     x = _unit(sample)
     part = _balanced_parts(x.astype(np.float32), parts)
     parts = int(part.max()) + 1

@@ -34,8 +34,9 @@ VOCABULARY = 400
 STEM = 4
 
 
-def _hash(terms: list[str]) -> np.ndarray:
-    return np.concatenate([words_of(d, o).hash for _, d, o in text_slices(pa.array(terms))])
+def _hash(terms: list[str], stem: bool = False) -> np.ndarray:
+    words = [words_of(data, offsets) for _, data, offsets in text_slices(pa.array(terms))]
+    return np.concatenate([w.stems(STEM)[1] if stem else w.hash for w in words])
 
 
 def _parts(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -109,8 +110,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     all_, bad = np.bincount(back, minlength=len(words)), np.bincount(back, y[of], len(words))
     expected = all_ * y.mean()
     telling = np.where(all_ >= 3, (bad - expected) ** 2 / (expected * (1 - y.mean()) * (1 - all_ / (len(y) + 1))), 0)
+    named = [term for group in IDENTITY_TERMS for term in group]
+    telling[np.isin(words, _hash(named, stem=True))] = 0  # a stem would bring back what the swaps forbid its word
     best = words[np.argsort(-telling, kind="stable")[:VOCABULARY]]
-    model = ToxicityModel(np.unique(np.concatenate([best, _hash([t for g in IDENTITY_TERMS for t in g])])), np.zeros(1), 0.0)
+    model = ToxicityModel(np.unique(np.concatenate([best, _hash(named)])), np.zeros(1), 0.0)
     r, c = model.presence(np.concatenate(sets), of)
     x = np.zeros((len(y), len(model.words) + 1))
     x[r, c] = 1
@@ -120,11 +123,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     for group in IDENTITY_TERMS:
         at = np.searchsorted(model.words, _hash(list(group)))
         for i, a in enumerate(at):
-            named = np.flatnonzero(x[:, a])
-            for b in np.delete(at, i) if len(named) else ():
+            rows_with = np.flatnonzero(x[:, a])
+            for b in np.delete(at, i) if len(rows_with) else ():
                 change = np.zeros(x.shape[1])
                 change[a], change[b] = -1, 1
-                swaps.append(change * np.sqrt(len(named) / (len(group) - 1)))
+                swaps.append(change * np.sqrt(len(rows_with) / (len(group) - 1)))
     fixed = np.diag([ridge] * len(model.words) + [1e-6])
     if swaps:
         fixed += swap_penalty * np.array(swaps).T @ np.array(swaps)
