@@ -70,14 +70,13 @@ def test_forward_fill_limit_counts_rows(spark):
     assert [None if x is None or math.isnan(x) else x for x in got] == [1.0, 1.0, 1.0, None, 2.0, 2.0]
 
 
-@pytest.mark.parametrize("max_inside", [3, 50, Q.MAX_INSIDE])
-def test_exact_quantiles_by_narrowing(spark, max_inside):
+def test_exact_quantiles_by_group(spark):
     rnd = random.Random(3)
     vals = [rnd.choice([0.0, 1.0, 1.0, 2.5]) for _ in range(200)] + [rnd.gauss(0, 1) for _ in range(300)]
     rows = [("g1" if i % 3 else "g2", v) for i, v in enumerate(vals)] + [("g3", 4.0)]
     df = spark.createDataFrame(rows, "k string, v double")
     qs = [0.0, 0.05, 0.3, 0.5, 0.7, 0.95, 1.0]
-    got = Q.exact_quantiles(df, "v", qs, keys=["k"], max_inside=max_inside, cuts=8).toPandas()
+    got = Q.exact_quantiles(df, "v", qs, keys=["k"]).toPandas()
     for k in ("g1", "g2", "g3"):
         x = np.array([v for kk, v in rows if kk == k])
         for q in qs:
@@ -86,6 +85,14 @@ def test_exact_quantiles_by_narrowing(spark, max_inside):
             assert r["n"] == len(x)
 
 
+def test_exact_quantiles_of_many_ungrouped_tied_and_no_values(spark):
+    df = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, 0.5).otherwise(F.col("id") * 7919 % 300_007).cast("double").alias("v"))
+    x, qs = df.toPandas()["v"].to_numpy(), [0.0, 0.1, 0.3, 0.33, 0.7, 1.0]
+    got = {r["q"]: (r["value"], r["n"]) for r in Q.exact_quantiles(df, "v", qs).collect()}
+    assert got == {q: (pytest.approx(np.quantile(x, q)), 300_000) for q in qs}
+    assert Q.exact_quantiles(df.where("v < 0"), "v", qs).count() == 0
+
+
 def test_approx_quantiles_rank_error(spark):
     x = np.random.default_rng(5).normal(size=5000)
     df = spark.createDataFrame([(float(v),) for v in x], "v double")

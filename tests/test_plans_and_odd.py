@@ -29,7 +29,7 @@ def test_per_ticker_jobs_never_gather_into_one_partition(spark, sf_mid, job):
 def test_panel_has_no_date_keyed_join(spark, sf_mid):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = _plan(panel.feature_panel(spark, sf_mid))
+        plan = _plan(panel.build_panel(spark, sf_mid))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     joins = re.findall(r"SortMergeJoin \[([^\]]*)\]", plan)

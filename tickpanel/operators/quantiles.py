@@ -1,125 +1,37 @@
-"""Exact and approximate quantiles, per group, without gathering a whole column into one task.
-
-``exact_quantiles`` returns the linear-interpolation quantile (position
-q*(n-1) between order statistics, as numpy / pandas / Spark ``percentile``).
-
-Groups with at most ``max_inside`` values are answered by one lazy aggregate
-(sorted values of the group, then the two order statistics around q*(n-1)).
-Larger groups never go to one task whole: their order statistics are found by
-narrowing value brackets.  Each pass takes approximate cut points of the
-values inside a bracket, counts exactly how many fall between consecutive
-cuts, and keeps the sub-range that holds the wanted rank; once a bracket
-holds at most ``max_inside`` values they are sorted and the rank read off.
-Only bracket bounds and counts reach the driver, never data rows.
-"""
+"""Exact and approximate quantiles, per group, without gathering a whole column into one task."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_INSIDE = 200_000
-CUTS = 512
-
+from tickpanel.operators.indexing import with_row_index
+from tickpanel.session import ensure_checkpoint_dir
 
-def _interp(sorted_arr: Column, n: Column, q: float) -> Column:
-    pos = F.lit(q) * (n - 1)
-    lo = F.floor(pos).cast("int")
-    hi = F.ceil(pos).cast("int")
-    a = F.element_at(sorted_arr, lo + 1)
-    b = F.element_at(sorted_arr, hi + 1)
-    return a + (pos - lo) * (b - a)
-
-
-def _small_groups(data: DataFrame, keys: list[str], qs: list[float]) -> DataFrame:
-    agg = data.groupBy(*keys).agg(F.sort_array(F.collect_list("_x")).alias("_s"), F.count(F.lit(1)).alias("n"))
-    arr = F.array(*[F.struct(F.lit(float(q)).alias("q"), _interp(F.col("_s"), F.col("n"), q).alias("value")) for q in qs])
-    return agg.select(*keys, F.explode(arr).alias("_p"), "n").select(
-        *keys, F.col("_p.q").alias("q"), F.col("_p.value").alias("value"), F.col("n").cast("bigint")
-    )
 
+def exact_quantiles(df: DataFrame, value: str, qs: list[float], keys: list[str] | None = None) -> DataFrame:
+    """Rows (keys..., q, value, n): linear-interpolation quantiles of non-null ``value`` per group.
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    qs: list[float],
-    keys: list[str] | None = None,
-    max_inside: int = MAX_INSIDE,
-    cuts: int = CUTS,
-) -> DataFrame:
-    """Rows (keys..., q, value, n): linear-interpolation quantiles of non-null ``value`` per group."""
+    The quantile q of n values lies at place q * (n - 1) of their order, as in numpy and pandas. All groups are
+    sorted in one distributed sort, in which tied values may be split between tasks; the rows at the wanted places are then
+    picked by their index. Groups of any size take this path, and no values give no rows.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
     keys = list(keys or [])
     data = df.select(*keys, F.col(value).cast("double").alias("_x")).filter(F.col("_x").isNotNull())
-    sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    big = [r for r in sizes.filter(F.col("n") > max_inside).collect()]
-    if not big:
-        return _small_groups(data, keys, qs)
-    big_keys = sizes.filter(F.col("n") > max_inside).select(*keys)
-    small = _small_groups(data.join(big_keys, keys, "left_anti") if keys else data.limit(0), keys, qs)
-    rows = []
-    for row in big:
-        k = tuple(row[c] for c in keys)
-        n = row["n"]
-        sub = data
-        for c, v in zip(keys, k):
-            sub = sub.filter(F.col(c).isNull() if v is None else F.col(c) == F.lit(v))
-        for q in qs:
-            pos = q * (n - 1)
-            a = _order_statistic(sub, int(math.floor(pos)), n, max_inside, cuts)
-            b = _order_statistic(sub, int(math.ceil(pos)), n, max_inside, cuts)
-            rows.append((*k, float(q), a + (pos - math.floor(pos)) * (b - a), int(n)))
-    types = [data.schema[c].dataType.simpleString() for c in keys]
-    schema = ", ".join([f"`{c}` {t}" for c, t in zip(keys, types)] + ["q double", "value double", "n bigint"])
-    return small.unionByName(df.sparkSession.createDataFrame(rows, schema))
-
-
-def _order_statistic(sub: DataFrame, rank: int, n: int, max_inside: int, cuts: int) -> float:
-    """The ``rank``-th smallest value (0-based) of ``sub._x`` by bracket narrowing."""
-    lo, hi, below, inside = None, None, 0, n
-    span = None
-    probs = [i / cuts for i in range(1, cuts)]
-    while inside > max_inside:
-        part = sub
-        if lo is not None:
-            part = part.filter(F.col("_x") >= F.lit(lo))
-        if hi is not None:
-            part = part.filter(F.col("_x") < F.lit(hi))
-        splits = set(part.agg(F.percentile_approx("_x", probs, 4 * cuts).alias("s")).first()["s"])
-        if span is not None:
-            # The bracket's largest value and midpoint are always cut points,
-            # so a bracket holding two or more distinct values always shrinks,
-            # even when heavy ties make every approximate cut the same value.
-            splits |= {span[1], span[0] + (span[1] - span[0]) / 2.0}
-        splits = sorted(splits)
-        arr = F.array(*[F.lit(float(s)) for s in splits])
-        idx = F.size(F.filter(arr, lambda s: s <= F.col("_x"))).alias("b")
-        hist = {
-            r["b"]: r
-            for r in part.groupBy(idx).agg(
-                F.count(F.lit(1)).alias("c"), F.min("_x").alias("mn"), F.max("_x").alias("mx")
-            ).collect()
-        }
-        bounds = [lo, *splits, hi]
-        want, acc = rank - below, 0
-        for b in range(len(bounds) - 1):
-            r = hist.get(b)
-            c = r["c"] if r else 0
-            if acc + c > want:
-                if r["mn"] == r["mx"]:
-                    return float(r["mn"])
-                lo, hi, below, inside = bounds[b], bounds[b + 1], below + acc, c
-                span = (r["mn"], r["mx"])
-                break
-            acc += c
-    part = sub
-    if lo is not None:
-        part = part.filter(F.col("_x") >= F.lit(lo))
-    if hi is not None:
-        part = part.filter(F.col("_x") < F.lit(hi))
-    got = part.agg(F.element_at(F.sort_array(F.collect_list("_x")), F.lit(rank - below + 1)).alias("v")).first()
-    return float(got["v"])
+    ranked = with_row_index(data.withColumn("_tie", F.monotonically_increasing_id()), ["_x", "_tie"], "_i", sorted_by=keys)
+    sizes = ranked.groupBy(*keys).agg(F.min("_i").alias("_first"), F.count(F.lit(1)).alias("n")).filter("n > 0")
+    place = F.col("_q") * (F.col("n") - 1)
+    places = sizes.select("*", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("_q")).select(
+        *keys, F.col("_q").alias("q"), "n", (place - F.floor(place)).alias("_part"),
+        (F.col("_first") + F.floor(place)).alias("_lo"), (F.col("_first") + F.ceil(place)).alias("_hi"),
+    )
+    low, high = (ranked.select(F.col("_i").alias(i), F.col("_x").alias(x)) for i, x in (("_lo", "_a"), ("_hi", "_b")))
+    return places.join(low, "_lo").join(high, "_hi").select(
+        *keys, "q", (F.col("_a") + F.col("_part") * (F.col("_b") - F.col("_a"))).alias("value"), F.col("n").cast("bigint")
+    )
 
 
 def approx_quantiles(

@@ -24,7 +24,7 @@ NEWS_OUT = ["news_id", "mack", "date", "news_day", "text", "source", "fetched_at
 
 
 def bars_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean bar table (latest correction per key, versions counted), written by mack, plus a quarantine."""
+    """Clean bar table (latest correction per key, versions counted), written by year, plus a quarantine."""
     out_dir = out_dir or scratch_path(spark, "bars_ingest")
     paths = B.ingest_bars(read_table(spark, data_dir, "bars"), out_dir)
     return B.read_clean(spark, paths["clean"])

@@ -20,7 +20,14 @@ from tickpanel.sources.tables import read_table
 
 SENT_COLS = ["sent_pos", "sent_neu", "sent_neg", "sent_score"]
 FILL_ROWS = 7
-NEUTRAL = {"sent_pos_mean": 0.33, "sent_pos_std": 0.33, "sent_neu_mean": 0.0, "sent_score_mean": 0.0, "sent_score_std": 0.0}
+# What a day without news in reach counts as: a third for each column of the positive and negative share, 0 for the others.
+NEUTRAL = {
+    "sent_pos_mean": 0.33, "sent_pos_std": 0.33, "sent_pos_max": 0.33,
+    "sent_neg_mean": 0.33, "sent_neg_std": 0.33, "sent_neg_max": 0.33,
+    "sent_neu_mean": 0.0,
+    "sent_score_mean": 0.0, "sent_score_std": 0.0, "sent_score_min": 0.0, "sent_score_max": 0.0,
+}
+ON_BARS = ["sent_pos_mean", "sent_pos_std", "sent_neu_mean", "sent_score_mean", "sent_score_std"]
 
 
 def headline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +76,11 @@ def attach_sentiment(clean: DataFrame, daily: DataFrame, fill_rows: int = FILL_R
         "sent_pos_mean", "sent_pos_std", "sent_neu_mean", "sent_score_mean", "sent_score_std", "news_count",
     )
     j = clean.select("mack", "date").join(d, ["mack", "date"], "left")
-    filled = {c: W.forward_fill(c, fill_rows) for c in NEUTRAL}
+    filled = {c: W.forward_fill(c, fill_rows) for c in ON_BARS}
     j = j.withColumns(filled)
     return j.select(
         "mack", "date",
-        *[F.coalesce(F.col(c), F.lit(v)).alias(c) for c, v in NEUTRAL.items()],
+        *[F.coalesce(F.col(c), F.lit(NEUTRAL[c])).alias(c) for c in ON_BARS],
         F.coalesce("news_count", F.lit(0)).cast("bigint").alias("news_count"),
     )
 

@@ -16,7 +16,7 @@ from tickpanel.operators import windows as W
 from tickpanel.plans.common import CLEAN_BARS_SQL, EVAL_ROWS_SQL, bars
 from tickpanel.plans.evaluation import eval_rows
 from tickpanel.plans.indicators import ema_sql_expr
-from tickpanel.plans.panel import build_panel
+from tickpanel.plans.panel import CRITICAL, build_panel
 
 SENTIMENT_LAGS = (1, 3, 5)
 SENTIMENT_MEANS = (5, 20)
@@ -32,12 +32,12 @@ def sentiment_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     is a group-by on (sector, date) - partial aggregation map side - joined
     back on (sector, date), one row per sector and day.
     """
-    p = build_panel(spark, data_dir).select("mack", "date", "sector", "sent_score_mean", "news_count")
+    p = build_panel(spark, data_dir, drop_critical=False).select("mack", "date", "sector", "sent_score_mean", "news_count", *CRITICAL)
     s = F.col("sent_score_mean")
     cols = {f"sent_score_lag_{k}": F.lag(s, k).over(W.ordered()) for k in SENTIMENT_LAGS}
     cols |= {f"sent_score_ma_{n}": W.sma("sent_score_mean", n, lag=1) for n in SENTIMENT_MEANS}
     cols["news_count_ma_5"] = W.sma("news_count", 5, lag=1)
-    p = p.withColumns(cols)
+    p = p.withColumns(cols).dropna(subset=CRITICAL)  # after the windows, which run over all trading rows
     sector_day = p.groupBy("sector", "date").agg(
         F.avg("sent_score_mean").alias("sector_sent_mean"), F.count(F.lit(1)).cast("bigint").alias("sector_tickers")
     )

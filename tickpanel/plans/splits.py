@@ -100,7 +100,7 @@ def _long_train(df: DataFrame, split_date: str) -> DataFrame:
 
 
 def robust_scaling(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
-    """(x - train median) / train IQR per lagged-return feature; IQR 0 becomes 1; NULL stays NULL."""
+    """(x - train median) / train IQR per lagged-return feature; IQR 0 becomes 1; NULL stays NULL, and all are NULL without training values."""
     df = _features(spark, data_dir)
     q = exact_quantiles(_long_train(df, split_date), "x", [0.25, 0.5, 0.75], keys=["feature"]).collect()
     fig = {}
@@ -108,21 +108,23 @@ def robust_scaling(spark: SparkSession, data_dir: str, split_date: str = SPLIT_D
         fig.setdefault(r["feature"], {})[r["q"]] = r["value"]
     cols = {}
     for f in FEATURES:
-        med = fig[f][0.5]
+        if f not in fig:
+            cols[f] = F.lit(None).cast("double")
+            continue
         iqr = fig[f][0.75] - fig[f][0.25]
-        cols[f] = (F.col(f) - F.lit(med)) / F.lit(iqr if iqr != 0 else 1.0)
+        cols[f] = (F.col(f) - F.lit(fig[f][0.5])) / F.lit(iqr if iqr != 0 else 1.0)
     return df.withColumns(cols)
 
 
 def standard_scaling(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
-    """(x - train mean) / train population deviation per feature; deviation 0 becomes 1."""
+    """(x - train mean) / train population deviation per feature; deviation 0 becomes 1; NULL without training values."""
     df = _features(spark, data_dir)
     st = _long_train(df, split_date).groupBy("feature").agg(F.avg("x").alias("m"), F.stddev_pop("x").alias("s"))
     fig = {r["feature"]: (r["m"], r["s"]) for r in st.collect()}
     cols = {}
     for f in FEATURES:
-        m, s = fig[f]
-        cols[f] = (F.col(f) - F.lit(m)) / F.lit(s if s != 0 else 1.0)
+        m, s = fig.get(f, (None, None))
+        cols[f] = F.lit(None).cast("double") if m is None else (F.col(f) - F.lit(m)) / F.lit(s if s != 0 else 1.0)
     return df.withColumns(cols)
 
 

@@ -94,7 +94,7 @@ def _fwd5(spark: SparkSession, data_dir: str) -> DataFrame:
 def _panel_cuts(df: DataFrame, qs: list[float]) -> list[float]:
     rows = exact_quantiles(df, "fwd_ret_5", qs).collect()
     by_q = {r["q"]: r["value"] for r in rows}
-    return [by_q[float(q)] for q in qs]
+    return [F.lit(by_q.get(float(q))).cast("double") for q in qs]
 
 
 def quantile_target(spark: SparkSession, data_dir: str, low: float = 0.3, high: float = 0.7) -> DataFrame:
@@ -107,8 +107,8 @@ def quantile_target(spark: SparkSession, data_dir: str, low: float = 0.3, high:
         "date",
         "fwd_ret_5",
         F.when(f >= q_hi, 1).otherwise(0).alias("target"),
-        F.lit(q_lo).alias("q30"),
-        F.lit(q_hi).alias("q70"),
+        q_lo.alias("q30"),
+        q_hi.alias("q70"),
     )
 
 

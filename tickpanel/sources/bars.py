@@ -40,7 +40,7 @@ def clean_bars(raw: DataFrame, with_versions: bool = False) -> DataFrame:
 def ingest_bars(raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the clean bar table and the quarantine of conflicting keys.
 
-    clean:      one row per (mack, date) with ``versions``, partitioned by mack.
+    clean:      one row per (mack, date) with ``versions``, partitioned by year.
     quarantine: every distinct row of keys that had more than one version.
 
     Both writes overwrite their target, so a rerun after a stop replaces a
@@ -50,13 +50,14 @@ def ingest_bars(raw: DataFrame, out_dir: str) -> dict[str, str]:
     clean_path = f"{out_dir}/clean"
     quarantine_path = f"{out_dir}/quarantine"
     (
-        clean.repartition("mack")
-        .sortWithinPartitions("mack", "date")
+        clean.withColumn("year", F.year("date"))
+        .repartitionByRange("year", "mack")
+        .sortWithinPartitions("year", "mack", "date")
         .write.mode("overwrite")
-        .partitionBy("mack")
+        .partitionBy("year")
         .parquet(clean_path)
     )
-    conflicted = clean.filter(F.col("versions") > 1).select("mack", "date")
+    conflicted = raw.sparkSession.read.parquet(clean_path).filter(F.col("versions") > 1).select("mack", "date")
     (
         raw.select(*BAR_COLUMNS)
         .distinct()

@@ -6,7 +6,7 @@ argument; nothing here names a fixed location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,23 +24,27 @@ def trim_columns(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one input table with its declared schema.
+    """Read one input table with its declared columns and types.
 
-    Parquet files are read with the declared schema (column pruning and filter
-    pushdown still apply).  CSV files are read with a header and the same
-    schema, never inferred.  Floating columns have NaN turned into NULL.
+    Columns are found by their trimmed names, so a padded header is read like any other; a missing column raises
+    ValueError.  CSV files have a header, and cells that don't fit their type become NULL, as does NaN.  Columns that have
+    their declared type already are read as they are, so pruning and filter pushdown reach the files.
     """
-    schema = SCHEMAS[name]
-    path = table_path(data_dir, name, fmt)
-    if fmt == "csv":
-        df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
-    else:
-        df = spark.read.schema(schema).parquet(path)
-    df = trim_columns(df)
-    floats = [f.name for f in schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
-    if floats:
-        df = df.withColumns({c: nan_to_null(c).cast(schema[c].dataType) for c in floats})
-    return df
+    schema, path = SCHEMAS[name], table_path(data_dir, name, fmt)
+    df = spark.read.option("header", True).csv(path) if fmt == "csv" else spark.read.parquet(path)
+    real = {c.strip(): c for c in df.columns}
+    if missing := [f.name for f in schema.fields if f.name not in real]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    kinds = {c.name: c.dataType for c in df.schema.fields}
+
+    def column(field: T.StructField) -> Column:
+        source = real[field.name]
+        col = F.col(f"`{source}`")
+        if kinds[source] != field.dataType:
+            col = col.try_cast(field.dataType)
+        return nan_to_null(col).cast(field.dataType) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else col
+
+    return df.select(*[column(f).alias(f.name) for f in schema.fields])
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
