@@ -15,6 +15,7 @@ from tickpanel.plans import (
     sentiment,
     signals,
     splits,
+    studies,
     targets,
 )
 
@@ -76,6 +77,9 @@ CASES = [
     (baselines.ar1_baseline, baselines.AR1_BASELINE_SQL),
     (baselines.ar1_by_sector, baselines.AR1_BY_SECTOR_SQL),
     (baselines.baseline_fold_r2, baselines.BASELINE_FOLD_R2_SQL),
+    (studies.forecast_rae_by_horizon, studies.FORECAST_RAE_BY_HORIZON_SQL),
+    (studies.fundamentals_lookahead_audit, studies.FUNDAMENTALS_LOOKAHEAD_AUDIT_SQL),
+    (studies.sentiment_event_study, studies.SENTIMENT_EVENT_STUDY_SQL),
     (signals.atr_adx, signals.ATR_ADX_SQL),
     (signals.decile_returns, signals.DECILE_RETURNS_SQL),
 ]

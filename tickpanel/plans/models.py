@@ -277,6 +277,12 @@ def _best_model(spark: SparkSession, data_dir: str, split_date: str):
     return g, nets, rows, test
 
 
+def best_model(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE):
+    """The feature group with the best test R-squared and its refitted networks."""
+    group, nets, _, _ = _best_model(spark, data_dir, split_date)
+    return group, nets
+
+
 def best_model_refit(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
     """Refit the feature group with the best test R-squared and emit its test predictions.
 

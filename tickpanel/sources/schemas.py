@@ -96,6 +96,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "tickers": TICKERS,
     "sectors": SECTORS,
     "forecasts": FORECASTS,
+    "horizon_forecasts": FORECASTS,
 }
 
 # Columns each job family needs, for the pre-run schema check.
