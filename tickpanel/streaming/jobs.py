@@ -11,7 +11,7 @@ distributed group-by that a periodic compaction can also materialise.
 
 State lives in Spark's state store, keyed and checkpointed:
   * bar upsert: one row per (mack, date), the row with the latest loaded_at;
-  * news: the ids seen so far (deduplication within a watermark on fetched_at);
+  * news: all ids seen so far, so that repeats are known at any distance;
   * sentiment: running aggregates per (mack, day), late items included;
   * EMA: per ticker, its clean closes and EMA values, recomputed from the
     earliest date a batch changed.
@@ -34,8 +34,6 @@ from tickpanel.sources.schemas import BARS, NEWS
 from tickpanel.sources.tables import read_table
 
 PRICE_COLS = ["open", "high", "low", "close", "volume"]
-# Headlines arrive at most this late relative to the newest fetched item of the stream.
-NEWS_DEDUP_DELAY = "180 days"
 EMA_STREAM_SPANS = (12, 26)
 
 
@@ -102,8 +100,8 @@ def read_upserted_bars(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _clean_news_stream(spark: SparkSession, source: str, max_files: int) -> DataFrame:
-    raw = _source(spark, source, NEWS, max_files)
-    return raw.withWatermark("fetched_at", NEWS_DEDUP_DELAY).dropDuplicatesWithinWatermark(["news_id"])
+    """Each news_id once, however late it comes: the state keeps every id seen, and no item is too old to count."""
+    return _source(spark, source, NEWS, max_files).dropDuplicates(["news_id"])
 
 
 def news_ingest_stream(
