@@ -6,7 +6,6 @@ the sf0.001 / sf0.01 table sets for the jobs that read the tables.
 
 from __future__ import annotations
 
-import math
 import random
 import unicodedata
 
@@ -167,9 +166,10 @@ def test_eligibility_grid_counts_match_panel(spark, sf_mid):
 
 def test_ablation_rows_per_group(spark, sf_mid):
     a = models.feature_group_ablation(spark, sf_mid).toPandas()
-    assert set(a["feature_group"]) <= set(panel.FEATURE_GROUPS)
-    assert (a["features"] >= 3).all() and a["auc"].between(0, 1).all()
-    assert not math.isnan(float(a["r2"].iloc[0]))
+    assert sorted(a["feature_group"]) == sorted(panel.FEATURE_GROUPS)
+    trained = a[a["reason"].isna()]
+    assert len(trained) and (a["features"] >= 3).all() and trained["auc"].between(0, 1).all() and trained["r2"].notna().all()
+    assert a[a["reason"].notna()]["r2"].isna().all()
 
 
 def test_mlp_direction_classifier_rows(spark, sf_mid):
@@ -205,7 +205,8 @@ def test_panel_matches_asof_and_sentiment_jobs(spark, sf_mid):
 
 def test_multi_horizon_and_results_table(spark, sf_mid):
     m = models.multi_horizon_models(spark, sf_mid, group="Technical").toPandas()
-    assert sorted(m["horizon"]) == [1, 5, 10]
+    assert sorted(m["horizon"]) == [1, 5, 10] and m["r2"].notna().all()
+    assert sorted(models.multi_horizon_models(spark, sf_mid).toPandas()["horizon"]) == [1, 5, 10]
     t = models.model_results_table(spark, sf_mid).toPandas()
     assert {"Random walk", "AR(1)"} <= set(t["model"])
     assert set(t[t["kind"] == "network"]["model"]) <= set(panel.FEATURE_GROUPS)

@@ -96,22 +96,34 @@ def _fit_split(rows: DataFrame, keys: list[str], kind: str, split_date: str, see
     return nets, test, ok
 
 
+def _all_listed(metrics: DataFrame, rows: DataFrame, key: str, wanted: list, split_date: str) -> DataFrame:
+    """One row for each wanted key: its complete rows before and after the split, its metrics, and why they are NULL where no model was trained."""
+    train = _train_flag(split_date)
+    counts = rows.groupBy(key).agg(F.count(F.when(train, 1)).alias("n_train"), F.count(F.when(~train, 1)).alias("n_test"))
+    kind = rows.schema[key].dataType.simpleString()
+    names = rows.sparkSession.createDataFrame([(k,) for k in wanted], f"{key} {kind}")
+    out = names.join(counts, key, "left").join(metrics.drop("n_train", "n_test").withColumn("_trained", F.lit(True)), key, "left")
+    few = f"fewer than {MIN_ROWS} complete rows, or than {MIN_TEST_ROWS} of them to test"
+    return out.fillna(0, ["n_train", "n_test"]).withColumn("reason", F.when(F.col("_trained").isNull(), few)).drop("_trained")
+
+
 def feature_group_ablation(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE,
                            panel: DataFrame | None = None) -> DataFrame:
     """One neural regressor of the next-day log return per feature group; test metrics per group.
 
     Columns: feature_group, features, n_train, n_test, r2, rmse, mae,
-    accuracy / precision / recall / f1 of the predicted direction, auc.
+    accuracy / precision / recall / f1 of the predicted direction, auc,
+    reason.  A group without enough complete rows has its counts, NULL
+    metrics and the reason.
     """
     rows = stacked_rows(spark, data_dir, REG_LABEL, panel=panel)
-    nets, test, ok = _fit_split(rows, ["group"], "regression", split_date)
+    nets, test, _ = _fit_split(rows, ["group"], "regression", split_date)
     # scored once: every metric below is another aggregate over the same predictions
     pred = nets.transform(test).persist()
-    m = test_metrics(pred, ["group"]).join(ok, "group")
-    return m.select(
-        F.col("group").alias("feature_group"), F.col("features").cast("int").alias("features"),
-        F.col("n_train").cast("bigint").alias("n_train"), *["n_test", *METRIC_COLS],
-    )
+    m = _all_listed(test_metrics(pred, ["group"]), rows, "group", list(FEATURE_GROUPS), split_date)
+    sizes = F.create_map(*[F.lit(x) for name, cols in FEATURE_GROUPS.items() for x in (name, len(cols))])
+    return m.select(F.col("group").alias("feature_group"), F.element_at(sizes, F.col("group")).alias("features"),
+                    "n_train", "n_test", *METRIC_COLS, "reason")
 
 
 def _group_label(c: str):
@@ -263,7 +275,7 @@ def best_group(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE,
                panel: DataFrame | None = None) -> str:
     """Feature group with the highest test R-squared (ties: name); a single-row result."""
     a = feature_group_ablation(spark, data_dir, split_date, panel=panel)
-    r = a.orderBy(F.col("r2").desc_nulls_last(), "feature_group").select("feature_group").first()
+    r = a.filter("r2 is not null").orderBy(F.col("r2").desc_nulls_last(), "feature_group").select("feature_group").first()
     if r is None:
         raise ValueError("no feature group has enough rows to train a model")
     return r["feature_group"]
@@ -438,13 +450,10 @@ def multi_horizon_models(spark: SparkSession, data_dir: str, group: str = HORIZO
         .filter(F.col("y").isNotNull())
         .checkpoint(eager=True)
     )
-    nets, test, ok = _fit_split(rows, ["horizon"], "regression", split_date)
+    nets, test, _ = _fit_split(rows, ["horizon"], "regression", split_date)
     pred = nets.transform(test).persist()
-    m = test_metrics(pred, ["horizon"]).join(ok, "horizon")
-    return m.select(
-        F.col("horizon").cast("int").alias("horizon"), F.lit(group).alias("feature_group"),
-        F.col("n_train").cast("bigint").alias("n_train"), "n_test", "r2", "rmse", "mae", "accuracy",
-    )
+    m = _all_listed(test_metrics(pred, ["horizon"]), rows, "horizon", [1, 5, 10], split_date)
+    return m.select("horizon", F.lit(group).alias("feature_group"), "n_train", "n_test", "r2", "rmse", "mae", "accuracy", "reason")
 
 
 def model_results_table(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
