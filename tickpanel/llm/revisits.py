@@ -56,7 +56,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
     full = (captures.where(~F.coalesce("is_revisit", F.lit(False))).select(F.col("record_id").alias("response_id"), _lower_names("headers").alias("stored"), "payload")
             .dropDuplicates(["response_id"]))
-    joined = seen.withColumn("response_id", F.when(F.col("outcome") == "resolved", F.col("found.id"))).join(full, "response_id", "left")
+    joined = seen.withColumn("response_id", F.col("found.id")).join(full, "response_id", "left")
     update = F.map_filter("headers", lambda k, _: ~k.isin(*KEPT_HEADERS))
     merged = F.map_concat(F.map_filter("stored", lambda k, _: ~F.map_contains_key(update, k)), update)
-    return joined.select("record_id", "url_key", "outcome", "response_id", F.when(F.col("stored").isNotNull(), merged).otherwise(F.col("headers")).alias("headers"), "payload")
+    resolved = F.col("outcome") == "resolved"
+    return joined.select("record_id", "url_key", "outcome", F.when(resolved, F.col("response_id")).alias("response_id"),
+                         F.when(resolved, merged).otherwise(F.col("headers")).alias("headers"), F.when(resolved, F.col("payload")).alias("payload"))
