@@ -38,6 +38,33 @@ def test_keyed_regression_beats_zero_and_keeps_keys_apart(spark):
         assert 1 - sse / sst > 0.8, k
 
 
+def test_trained_hidden_layer_beats_its_random_start(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 8))
+    y = np.sin(2 * x[:, 0]) * 0.02 + 0.02 * np.tanh(3 * x[:, 1] * x[:, 2])
+    df = spark.createDataFrame([("a", r.tolist(), float(v)) for r, v in zip(x, y)], "k string, x array<double>, y double")
+    train, test = df.limit(2000).checkpoint(), df.exceptAll(df.limit(2000)).checkpoint()
+
+    def error(passes):
+        nets = fit_keyed_nets(train, ["k"], hidden=16, passes=passes)
+        got = nets.transform(test).toPandas()
+        return float(((got["y"] - got["yhat"]) ** 2).mean()), nets
+
+    (start, _), (trained, nets) = error(0), error(60)
+    assert trained < 0.7 * start
+    assert nets.passes > 10
+    assert not fit_keyed_nets(train, ["k"], hidden=16, passes=2).converged
+
+
+def test_rows_without_inputs_or_model_get_no_output(spark):
+    schema = "k string, x array<double>, y double"
+    train = spark.createDataFrame([("a", [float(i), 1.0], float(i)) for i in range(50)], schema)
+    rows = spark.createDataFrame([("a", [3.0, 1.0], 0.0), ("a", None, 0.0), ("b", [3.0, 1.0], 0.0)], schema)
+    got = fit_keyed_nets(train, ["k"]).transform(rows).collect()
+    assert [r["yhat"] is None for r in got] == [False, True, True]
+    assert all(r["yhat"] is None for r in fit_keyed_nets(train.limit(0), ["k"]).transform(rows).collect())
+
+
 def test_keyed_classifier_probabilities(spark):
     data = _rows(spark, 800, 3, lambda r: float(r[0] + r[1] > 0))
     df = spark.createDataFrame(data, "k string, x array<double>, y double")
