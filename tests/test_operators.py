@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickpanel.operators import metrics as M
 from tickpanel.operators import quantiles as Q
 from tickpanel.operators import windows as W
-from tickpanel.plans.evaluation import poisson_weight
+from tickpanel.plans.evaluation import poisson_weight, poisson_weights
 
 
 def _panel(spark, series: dict[str, list]):
@@ -146,3 +146,10 @@ def test_poisson_weights_have_unit_mean(spark):
     df = spark.range(200000).select(poisson_weight(F.lit(1), "id").alias("w"))
     m, v = df.agg(F.avg("w"), F.var_pop("w")).first()
     assert abs(m - 1.0) < 0.01 and abs(v - 1.0) < 0.02
+
+
+def test_poisson_weights_of_neighbouring_rows_and_resamples_are_independent():
+    w = poisson_weights(np.arange(-2000, 2000), 200)
+    assert abs(w.mean() - 1) < 0.01 and abs(w.var() - 1) < 0.02
+    assert abs(np.corrcoef(w[:-1].ravel(), w[1:].ravel())[0, 1]) < 0.01
+    assert abs(np.corrcoef(w[:, :-1].ravel(), w[:, 1:].ravel())[0, 1]) < 0.01

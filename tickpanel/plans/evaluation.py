@@ -8,9 +8,9 @@ on a row index.
 
 Metrics are grouped aggregations (see :mod:`tickpanel.operators.metrics`).
 Bootstrap intervals use Poisson(1) row weights drawn from a hash of the row
-and the resample number: every resample is one aggregation group, the
-weights are deterministic (a lost task recomputes the same resample), and no
-resample is ever materialised as a copy of the data.  Backtest paths are
+and the resample number, so a lost task recomputes the same resample.  For
+R-squared each task draws the weights of all resamples beside its rows and
+passes on only their weighted sums.  Backtest paths are
 prefix sums over (date, mack); they are decomposed into one block per
 (model, date) so that no task holds a model's whole series.
 """
@@ -19,12 +19,15 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickpanel.functions.exprs import normal_cdf, positive, safe_div, three_class
 from tickpanel.operators import metrics as M
 from tickpanel.operators import windows as W
+from tickpanel.operators.vectors import sum_vectors
 from tickpanel.plans.common import EVAL_ROWS_SQL, SECTOR_MAP_SQL, bars, sectors_of
 from tickpanel.sources.tables import read_table
 
@@ -323,12 +326,39 @@ def _resampled(ev: DataFrame, resamples: int, seed: int, ids=ROW_IDS) -> DataFra
     return rows.withColumn("w", w).filter(F.col("w") > 0)
 
 
+def poisson_weights(row_hash: np.ndarray, resamples: int) -> np.ndarray:
+    """Poisson(1) weights, one row per hash and one column per resample, from well-mixed 64-bit integers."""
+    z = row_hash.astype(np.int64).view(np.uint64)[:, None] + np.arange(1, resamples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        z = (z ^ (z >> np.uint64(shift))) * np.uint64(factor)
+    u = ((z ^ (z >> np.uint64(31))) >> np.uint64(11)) / float(1 << 53)
+    return np.searchsorted(_poisson_thresholds(), u, side="right").astype(float)
+
+
+def _resampled_sums(ev: DataFrame, resamples: int, seed: int, ids) -> DataFrame:
+    """Per model and resample b: the weighted sums sw, sy, syy and sse."""
+    def partial(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for start in range(0, len(pdf), 1000):  # bounds the block of weights
+                for model, g in pdf.iloc[start:start + 1000].groupby("model", dropna=False):
+                    y, e = g["y"].to_numpy(), (g["y"] - g["yhat"]).to_numpy()
+                    sums = np.stack([np.ones(len(g)), y, y * y, e * e]) @ poisson_weights(g["h"].to_numpy(), resamples)
+                    acc[model] = acc.get(model, 0.0) + sums.ravel()
+        yield pd.DataFrame([(m, v.tolist()) for m, v in acc.items()], columns=["model", "v"])
+
+    rows = ev.select("model", "y", "yhat", F.xxhash64(F.lit(seed), *ids).alias("h"))
+    summed = sum_vectors(rows.mapInPandas(partial, "model string, v array<double>"), ["model"])
+    parts = [F.slice("v", i * resamples + 1, resamples).alias(name) for i, name in enumerate(("sw", "sy", "syy", "sse"))]
+    return summed.select("model", *parts).select("model", F.posexplode(F.arrays_zip("sw", "sy", "syy", "sse")).alias("b", "s")).select(
+        "model", "b", "s.*").where("sw > 0")
+
+
 def bootstrap_r2_ci(spark: SparkSession, data_dir: str, resamples: int = BOOTSTRAP_RESAMPLES, seed: int = 42) -> DataFrame:
     """R-squared with a 95% percentile interval from ``resamples`` Poisson-bootstrap resamples.
 
-    Each resample's R-squared comes from weighted sums (n, sum y, sum y^2,
-    SSE), so the resampling is one partially aggregated group-by on
-    (model, resample).
+    Each resample's R-squared comes from four weighted sums (n, sum y,
+    sum y^2, SSE); only these leave a task, whatever its number of rows.
     """
     return r2_with_interval(eval_rows(spark, data_dir), resamples, seed)
 
@@ -340,12 +370,7 @@ def r2_with_interval(ev: DataFrame, resamples: int = BOOTSTRAP_RESAMPLES, seed:
     (hashed with the seed and the resample number to draw each weight).
     """
     base = M.regression_metrics(ev, ["model"]).select("model", "n", "r2")
-    rs = _resampled(ev, resamples, seed, ids)
-    e = F.col("y") - F.col("yhat")
-    per = rs.groupBy("model", "b").agg(
-        F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("y")).alias("sy"),
-        F.sum(F.col("w") * F.col("y") * F.col("y")).alias("syy"), F.sum(F.col("w") * e * e).alias("sse"),
-    )
+    per = _resampled_sums(ev, resamples, seed, ids)
     sst = F.col("syy") - F.col("sy") * F.col("sy") / F.col("sw")
     per = per.withColumn("r2b", M.r2_expr(F.col("sse"), F.greatest(sst, F.lit(0.0))))
     ci = per.groupBy("model").agg(
