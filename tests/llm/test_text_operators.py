@@ -206,6 +206,15 @@ def test_language_of_held_out_texts(spark):
     assert [p.lang for p in got] == ["en", "de", "und", "und", "und"] and all(0 <= p.score <= 1 for p in got)
 
 
+def test_more_languages_than_bits_of_a_word(spark):
+    # Invented languages, each with a few words of its own.
+    words_of = [s.split() for s in sentences(9, 150, 12)]
+    rows = [(100 * k + i, " ".join(own[(i * j) % 11] for j in range(1, 9)), f"l{k:03d}") for k, own in enumerate(words_of) for i in range(1, 11)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    asked = spark.createDataFrame([(f"l{k:03d}", " ".join(own[:11])) for k, own in enumerate(words_of)], "lang string, text string")
+    assert len(model.languages) == 150 and asked.where(model.predict("text")["lang"] == F.col("lang")).count() == 150
+
+
 def test_empty_tables_give_empty_results(spark, tokenizer):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id int, text string")

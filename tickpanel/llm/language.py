@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickpanel.llm.storage import documents
+from tickpanel.llm.storage import documents, stored
 from tickpanel.llm.word_arrays import mixed, text_slices
 
 #: Bytes of an n-gram.
 GRAM = 4
-#: Slots of the filter (8 bytes each) and slots of an n-gram.
+#: Slots of the filter (8 bytes each for every 64 languages) and slots of an n-gram.
 SLOTS, PROBES = 1 << 20, 2
 #: Labelled texts of each language that a fit uses at most, picked by a hash of their id.
 SAMPLE_ROWS = 500
@@ -54,19 +54,17 @@ def _padded(text: str | Column) -> Column:
 @dataclass
 class LanguageModel:
     languages: list[str]
-    slots: np.ndarray      #: a bit for each language
+    slots: np.ndarray      #: a bit for each language; a row of slots for every 64 of them
     prior: np.ndarray      #: decides between languages that fit a text equally
 
-    def masks(self, grams: np.ndarray) -> np.ndarray:
-        """For each n-gram the languages that have it, as bits."""
-        found = self.slots[grams & np.uint64(SLOTS - 1)]
-        for k in range(1, PROBES):
-            found = found & self.slots[(grams >> np.uint64(20 * k)) & np.uint64(SLOTS - 1)]
-        return found
+    def masks(self, grams: np.ndarray) -> list[np.ndarray]:
+        """For each n-gram the languages that have it, as bits; an array for every 64 languages."""
+        at = [(grams >> np.uint64(20 * k)) & np.uint64(SLOTS - 1) for k in range(PROBES)]
+        return [np.bitwise_and.reduce([slots[a] for a in at]) for slots in self.slots]
 
     def predict(self, text: str | Column) -> Column:
         """struct(lang, score) for the whole text: ``und`` and 0 for null and for texts without a letter, else a language and its share, 0 to 1."""
-        by_chance = np.array([np.mean((self.slots >> np.uint64(k)) & np.uint64(1)) for k in range(len(self.languages))]) ** PROBES
+        by_chance = np.array([np.mean((self.slots[k // 64] >> np.uint64(k % 64)) & np.uint64(1)) for k in range(len(self.languages))]) ** PROBES
 
         @F.arrow_udf("lang string, score double")
         def language(texts: pa.Array) -> pa.Array:
@@ -76,7 +74,7 @@ class LanguageModel:
                 found, n = self.masks(grams), np.diff(first)
                 share = np.empty((len(n), len(self.languages)))
                 for k, chance in enumerate(by_chance):
-                    sums = np.concatenate(([0], np.cumsum((found >> np.uint64(k)) & np.uint64(1), dtype=np.int64)))
+                    sums = np.concatenate(([0], np.cumsum((found[k // 64] >> np.uint64(k % 64)) & np.uint64(1), dtype=np.int64)))
                     share[:, k] = np.clip((np.diff(sums[first]) / np.maximum(n, 1) - chance) / (1 - chance), 0, 1)
                 share += 1e-9 * self.prior
                 rows = slice(row, row + len(n))
@@ -89,41 +87,48 @@ class LanguageModel:
         return F.when(F.coalesce(column.rlike(r"\p{L}"), F.lit(False)), language(_padded(column))).otherwise(nothing) if self.languages else nothing
 
 
-def _gram_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _texts_with_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of each language that have an n-gram, counted by batch; the null n-gram counts all texts."""
     for batch in batches:
-        sets = []
+        sets = {}
+        langs = iter(batch.column(1).to_pylist())
         for _, data, offsets in text_slices(batch.column(0)):
             grams, first = _grams(data, offsets)
-            sets += [np.unique(grams[a:b]).tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-        yield pa.record_batch([pa.array(sets, pa.binary()), batch.column(1)], names=["grams", "lang"])
+            for a, b in zip(first[:-1], first[1:], strict=True):
+                sets.setdefault(next(langs), []).append(np.unique(grams[a:b]))
+        for lang, own in sets.items():
+            grams, n = np.unique(np.concatenate(own), return_counts=True)
+            yield pa.record_batch([pa.array([lang] * (len(grams) + 1), pa.string()), pa.array([None, *grams.view(np.int64).tolist()], pa.int64()),
+                                   pa.array([len(own), *n.tolist()], pa.int64())], names=["lang", "gram", "n"])
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit the filter on at most ``sample_rows`` texts of each language; rows with a null text or language are left out.
 
-    The filter has room for 64 languages; without labelled texts every prediction is ``und``.
+    Without labelled texts every prediction is ``und``.
     """
     picked = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     ids = (picked.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"))
            .withColumn("rank", rank).where(F.col("rank") <= sample_rows).drop("rank").distinct())
     texts = picked.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(ids), ["doc_id", "lang"]).select(_padded("text"), "lang").mapInArrow(_gram_sets, "grams binary, lang string").toPandas()
-    languages = sorted(rows["lang"].unique())
-    if len(languages) > 64:
-        raise ValueError(f"the filter has room for 64 languages, not {len(languages)}")
-    slots, sizes = np.zeros(SLOTS, np.uint64), np.array([(rows["lang"] == x).sum() for x in languages], dtype=float)
+    counts = (texts.join(F.broadcast(ids), ["doc_id", "lang"]).select(_padded("text"), "lang").mapInArrow(_texts_with_grams, "lang string, gram bigint, n bigint")
+              .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    counts = stored(counts, "language-n-grams")
+    texts_of = {r["lang"]: r["n"] for r in counts.where("gram is null").collect()}
+    languages = sorted(texts_of)
+    slots, sizes = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64), np.array([texts_of[x] for x in languages], dtype=float)
     if not languages:
         return LanguageModel([], slots, sizes)
-    counts = [np.unique(np.concatenate([np.frombuffer(b, np.uint64) for b in rows["grams"][rows["lang"] == x]]), return_counts=True) for x in languages]
-    grams = np.unique(np.concatenate([g for g, _ in counts]))
-    share = np.zeros((len(languages), len(grams)))
-    for k, (g, n) in enumerate(counts):
-        share[k, np.searchsorted(grams, g)] = n / sizes[k]
-    has = (share >= LEAST_SHARE) & (share >= LEAST_OF_MOST * share.max(0))
-    for k in range(len(languages)):
+    size = counts.where("gram is null").select("lang", F.col("n").alias("texts"))
+    common = (counts.where("gram is not null").join(F.broadcast(size), "lang").where(F.col("n") / F.col("texts") >= LEAST_SHARE)
+              .select("lang", "gram", (F.col("n") / F.col("texts")).alias("share")))
+    common = common.toPandas()
+    common = common[common["share"] >= LEAST_OF_MOST * common.groupby("gram")["share"].transform("max")]
+    for k, own in enumerate(languages):
+        grams = common["gram"][common["lang"] == own].to_numpy(np.int64).view(np.uint64)
         for probe in range(PROBES):
-            slots[(grams[has[k]] >> np.uint64(20 * probe)) & np.uint64(SLOTS - 1)] |= np.uint64(1 << k)
+            slots[k // 64, (grams >> np.uint64(20 * probe)) & np.uint64(SLOTS - 1)] |= np.uint64(1 << k % 64)
     return LanguageModel(languages, slots, sizes / sizes.sum())
 
 
