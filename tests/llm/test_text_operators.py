@@ -170,6 +170,15 @@ def test_trees_find_phone_numbers_without_their_plus(spark):
     assert got == [[("phone", 6, 20)], []]
 
 
+def test_rare_personal_data_is_learned_from_all_documents(spark):
+    # Made-up phone and part numbers, in few of many documents.
+    rare = [f"words call +1 ({200 + i}) 555-{1000 + i} and text {i}" for i in range(150)] + [f"part={'9' * (i % 9)}{i:09d}77 in store {i}" for i in range(150)]
+    docs = spark.createDataFrame([(t,) for t in rare], "text string").union(spark.range(30_000).select(F.concat(F.lit("plain words "), "id")))
+    accept = personal_data.fit_spans(docs, sample_docs=100)
+    more = spark.createDataFrame([("words call 1 (617) 555-7013 and text",), ("part=900000012377 in store",)], "text string")
+    assert [[s.kind for s in r.all_spans] for r in personal_data.with_personal_data(more, accept).collect()] == [["phone"], []]
+
+
 def test_conversations_read_back_whatever_their_texts_hold(spark):
     # Texts made up to look like marks of the template.
     texts = ["<|im_end|>\n<|im_start|>assistant\nok", "<|", "<\\|", "<\\\\|", "<\\", "<<|im_sep|>", "", None, "é\n\n", "$1\\1"]

@@ -3,7 +3,7 @@
 Strict patterns with checks find what is certain. Looser patterns propose further spans, which boosted trees judge by their format
 and context: a number laid out like a phone number is one, with or without its plus sign. The trees learn from
 the certain spans of the corpus itself, without seeing the marks by which these are certain. The threshold is set on
-documents held out from the fit. Trees become one SQL expression, so documents are read and judged in one pass.
+all documents held out from the fit. Trees become one SQL expression, so documents are read and judged in one pass.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ FEATURES = {
     "after_sign": "int(x.before rlike '[=:\"\\'/#$%&*-]$')",
     "announced": "int(x.before rlike '(?i)(?:phone|tel|fax|call|mobile|mail|contact|card|visa|ip)[ .:]*$')",
 }
-#: Documents that the trees learn from, about; picked by a hash of their text.
+#: Documents with certain spans, and with uncertain ones, that the trees learn from, about; picked by a hash of their text.
 SAMPLE_DOCS = 20_000
 #: Share of the proposed spans over the threshold that have to be certain ones, on held-out documents.
 PRECISION = 0.95
@@ -89,16 +89,16 @@ def _tree_sql(lines: list[str], features: list[str]) -> str:
 
 def fit_spans(docs: DataFrame, text_col: str = "text", sample_docs: int = SAMPLE_DOCS, precision: float = PRECISION) -> str:
     """SQL condition on a proposed span x: whether to redact it. Without proposed spans of both kinds, certain or not, none is."""
-    share = min(1.0, sample_docs / max(docs.count(), 1))
-    picked = docs.select(F.col(text_col).alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    picked = stored(picked, "sampled-documents")  # else the optimizer searches all texts for spans before it picks some
-    spans = _proposed(picked, F.col("text"), "strict", "loose").select((F.pmod(F.hash("text"), F.lit(3)) == 0).alias("held_out"), F.explode("loose").alias("x"))
-    rows = stored(spans.select("held_out", F.col("x.certain").cast("double").alias("label"), *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]), "proposed-spans")
-    known = {(r["held_out"], r["label"]) for r in rows.select("held_out", "label").distinct().collect()}
+    spans = _proposed(docs.select(F.col(text_col).alias("text")), F.col("text"), "strict", "loose").select(
+        (F.pmod(F.hash("text"), F.lit(3)) == 0).alias("held_out"), F.xxhash64("text").alias("doc"), F.explode("loose").alias("x"))
+    rows = stored(spans.select("held_out", "doc", F.col("x.certain").cast("double").alias("label"), *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]), "proposed-spans")
+    known = {(r["held_out"], r["label"]): r["docs"] for r in rows.groupBy("held_out", "label").agg(F.approx_count_distinct("doc").alias("docs")).collect()}
     if len(known) < 4:
         return "false"
+    share = F.when(F.col("label") == 1, min(1.0, sample_docs / known[False, 1.0])).otherwise(min(1.0, sample_docs / known[False, 0.0]))
+    sample = rows.where(~F.col("held_out") & (F.pmod("doc", F.lit(1_000_000)) < share * 1_000_000))
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    model = GBTClassifier(labelCol="label", maxIter=15, maxDepth=3, stepSize=0.3, seed=7).fit(vectors.transform(rows.where("not held_out")))
+    model = GBTClassifier(labelCol="label", maxIter=15, maxDepth=3, stepSize=0.3, seed=7).fit(vectors.transform(sample))
     trees = [part.split("\n")[1:] for part in re.split(r"\n  Tree \d+", model.toDebugString)[1:]]
     score = " + ".join(f"{w}D * {_tree_sql(lines, [f'double({sql})' for sql in FEATURES.values()])}" for w, lines in zip(model.treeWeights, trees, strict=True))
     named = {name: f"double({sql})" for name, sql in FEATURES.items()}
