@@ -107,6 +107,14 @@ def test_token_counts_and_cuts_equal_the_tokenizer(spark, tokenizer):
     assert table.tokens(table.longest(7)) == 7 and table.longest(0) == 0
 
 
+def test_every_prefix_counts_the_tokens_it_has_alone(spark, tokenizer):
+    texts = [*(t and t[:150] for t in ODD), *sentences(6, 10), "hello we're  they'll \n\n x're   y\x1c z", "a  <|endoftext|><|endoftext|>!<|endoftext|>", "=" * 90 + "aaaaabababa"]
+    plain = Tokenizer.from_file(tokenizer)
+    for row in corpus(spark, texts).select("text", token_counts.prefix_table("text", tokenizer).alias("t")).collect():
+        text = row.text or ""
+        assert row.t.counts == [len(plain.encode(text[:n], add_special_tokens=False).ids) for n in range(1, len(text) + 1)], text
+
+
 def test_packing_keeps_every_token_once_without_gaps(spark, tokenizer):
     texts = [*ODD, *sentences(7, 300, 60)]
     plain = Tokenizer.from_file(tokenizer)

@@ -1,24 +1,32 @@
 """Token counts of whole texts, and of every prefix of them.
 
-The table of a text follows a recurrence over its prefixes: one that ends with a token counts one more than the prefix
-before that token, any other counts as much as the longest one before it that ends with a token. Kept as the ends of
-the tokens, it tells how many tokens a prefix holds and where to cut for a budget, and the text is never encoded again.
+The table of a text follows a recurrence over the prefixes of each word: a prefix counts one more than the prefix before
+its last token, which is the one that the token before it does not merge with. With the ends of the text's own tokens
+it tells how many tokens any prefix has and where to cut for a budget, and the text is never encoded again.
 """
 
 from __future__ import annotations
 
 import os
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickpanel.llm.bpe import encode, load_encoding, token_bytes
+from tickpanel.llm.bpe import PATTERN, encode, load_encoding, token_bytes
 from tickpanel.llm.storage import documents
 
 #: Tokens that fit a model's window.
 LIMIT = 512
+#: Words, and pairs of tokens, that a process remembers.
+_KEPT = 300_000
+_WORD = regex.compile(PATTERN.replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}"))
+_BLANKS = frozenset(c for c in map(chr, range(0x3001)) if regex.match(r"\p{White_Space}", c))
 
 
 class PrefixCounts:
@@ -45,35 +53,116 @@ def _ends(data: bytes, lengths: np.ndarray) -> np.ndarray:
     return starts[ends] - inside[ends]
 
 
-def count_tokens(text: str | Column, tokenizer: str, limit: int = LIMIT) -> Column:
-    """struct(n_tokens, cut) of the whole text: its tokens, and the characters of its longest prefix of at most ``limit`` whole tokens.
+class _Words(dict):
+    """For each word the tokens of each of its prefixes, encoded alone (int32, by characters)."""
+
+    def __init__(self, encoding: tiktoken.Encoding) -> None:
+        self.ranks, self.encode, self.pairs = encoding._mergeable_ranks, encoding._encode_single_piece, {}
+        self.longest = max(map(len, self.ranks))
+
+    def _stay_apart(self, pair: tuple[bytes, bytes]) -> bool:
+        if pair not in self.pairs:
+            if len(self.pairs) >= _KEPT:
+                self.pairs.clear()
+            self.pairs[pair] = self.encode(pair[0] + pair[1]) == [self.ranks[x] for x in pair]
+        return self.pairs[pair]
+
+    def __missing__(self, word: str) -> bytes:
+        data, counts, last = word.encode(), [0], [b""]
+        for end in range(1, len(data) + 1):
+            for start in range(max(end - self.longest, 0), end):
+                token = data[start:end]
+                if token in self.ranks and (not start or self._stay_apart((last[start], token))):
+                    break
+            counts.append(counts[start] + 1)
+            last.append(token)
+        if word in ("'re", "'ve", "'ll"):
+            counts[2] = 2  # not a word yet: a quote and a letter
+        table = np.array([n for n, after in zip(counts[1:], [*data[1:], 0], strict=True) if after & 0xC0 != 0x80], np.int32).tobytes()
+        if len(word) <= 64:
+            if len(self) >= _KEPT:
+                self.clear()
+            self[word] = table
+        return table
+
+
+@lru_cache(maxsize=4)
+def _words(tokenizer: str) -> _Words:
+    return _Words(load_encoding(tokenizer))
+
+
+def _plain_prefixes(text: str, table: _Words) -> tuple[np.ndarray, str, int]:
+    """Tokens of every prefix of a text without special tokens, its last word, and the tokens before that."""
+    words = _WORD.findall(text)
+    if not words:
+        return np.zeros(0, np.int32), "", 0
+    counts = np.frombuffer(b"".join([table[w] for w in words]), np.int32)
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.cumsum(sizes)
+    before = np.cumsum(counts[ends - 1]) - counts[ends - 1]
+    counts = counts + np.repeat(before, sizes).astype(np.int32)
+    for k, (word, after) in enumerate(pairwise(words)):
+        if word[-1] in _BLANKS and after[0] in _BLANKS:  # the last blank of a run belongs to it until the next word begins
+            counts[ends[k]] = before[k] + np.frombuffer(table[word + after[0]], np.int32)[-1]
+    return counts, words[-1], int(before[-1])
+
+
+def prefix_counts(text: str, tokenizer: str) -> np.ndarray:
+    """For every prefix of a text, by its characters, the number of tokens that it has when encoded alone."""
+    table, out, total, word, before = _words(tokenizer), [], 0, "", 0
+    special = "|".join(map(regex.escape, load_encoding(tokenizer)._special_tokens))
+    for k, part in enumerate(regex.split(f"({special})", text) if special else [text]):
+        if k % 2:  # plain text up to its last character
+            own = _plain_prefixes(word + part[:-1], table)[0][len(word):] + before
+            out.append(np.append(own, total + 1).astype(np.int32))
+            total += 1
+        else:
+            own, word, at = _plain_prefixes(part, table)
+            out.append(own + np.int32(total))
+            before = total + at
+            total += int(own[-1]) if len(own) else 0
+    return np.concatenate(out)
+
+
+def prefix_table(text: str | Column, tokenizer: str) -> Column:
+    """struct(counts, ends) of a text: the tokens of each of its prefixes, and the characters that are complete at the end of each of its own tokens.
 
     Null counts as empty: no tokens. ``tokenizer`` is the path of a tokenizer file that every executor can read.
     """
-    @F.arrow_udf("n_tokens bigint, cut bigint")
-    def prefix_counts(texts: pa.Array) -> pa.Array:
-        encoding, n, cut = load_encoding(tokenizer), [], []
-        lengths = token_bytes(encoding)
+    @F.arrow_udf("counts array<int>, ends array<int>")
+    def table(texts: pa.Array) -> pa.Array:
+        encoding = load_encoding(tokenizer)
+        lengths, counts, ends = token_bytes(encoding), [], []
         for text in texts:
             text = text.as_py() or ""
-            ids = encode(encoding, text)
-            n.append(len(ids))
-            if len(ids) <= limit:
-                cut.append(len(text))
-            else:
-                end = int(lengths[ids[:limit]].sum())
-                cut.append(int(_ends(text.encode()[:end + 4], np.array([end]))[0]))
-        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(cut, pa.int64())], names=["n_tokens", "cut"])
+            counts.append(prefix_counts(text, tokenizer))
+            ends.append(_ends(text.encode(), lengths[encode(encoding, text)]).astype(np.int32))
+        lists = [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, x)]), pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *x]), pa.int32())) for x in (counts, ends)]
+        return pa.StructArray.from_arrays(lists, names=["counts", "ends"])
+
+    return table(F.col(text) if isinstance(text, str) else text)
+
 
-    return prefix_counts(F.col(text) if isinstance(text, str) else text)
+def read_counts(table: Column, limit: int = LIMIT) -> Column:
+    """struct(n_tokens, cut) from a prefix table: the tokens of the text, and the characters of its longest prefix of at most ``limit`` whole tokens."""
+    counts, ends = table["counts"], table["ends"]
+    n_tokens = F.coalesce(F.get(counts, F.size(counts) - 1), F.lit(0))
+    cut = F.when(n_tokens <= limit, F.size(counts)).otherwise(F.coalesce(F.get(ends, F.lit(limit - 1)), F.lit(0)))
+    return F.struct(n_tokens.cast("long").alias("n_tokens"), cut.cast("long").alias("cut"))
+
+
+def count_tokens(text: str | Column, tokenizer: str, limit: int = LIMIT) -> Column:
+    """struct(n_tokens, cut) of the whole text, read from its prefix table."""
+    return read_counts(prefix_table(text, tokenizer), limit)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Length of every document in bytes and tokens, whether it exceeds the window, and where to cut it to fit.
+    """Length of every document in bytes and tokens, whether it exceeds the window, where to cut it to fit, and the tokens of each of its prefixes.
 
     The tokenizer file lies in the folder that TOKENIZER_DIR names.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    t = read_counts(F.col("prefixes"))
     return (documents(spark, data_dir)
-            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count_tokens("text", path).alias("t"))
-            .select("doc_id", "n_bytes", "t.n_tokens", (F.col("t.n_tokens") > LIMIT).alias("over_limit"), F.col("t.cut").alias("cut_chars")))
+            .select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), prefix_table("text", path).alias("prefixes"))
+            .select("doc_id", "n_bytes", t["n_tokens"].alias("n_tokens"), (t["n_tokens"] > LIMIT).alias("over_limit"), t["cut"].alias("cut_chars"), F.col("prefixes.counts").alias("prefix_tokens")))
