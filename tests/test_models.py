@@ -56,6 +56,18 @@ def test_trained_hidden_layer_beats_its_random_start(spark):
     assert not fit_keyed_nets(train, ["k"], hidden=16, passes=2).converged
 
 
+def test_default_training_goes_on_until_the_held_out_loss_stops_falling(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 4))
+    y = np.tanh(3 * x[:, 0] * x[:, 1]) + 0.3 * rng.normal(size=3000)
+    rows = [("a", r.tolist(), float(v)) for r, v in zip(x, y)]
+    schema = "k string, x array<double>, y double"
+    nets = fit_keyed_nets(spark.createDataFrame(rows[:2000], schema).coalesce(2), ["k"], hidden=4)
+    got = nets.transform(spark.createDataFrame(rows[2000:], schema)).toPandas()
+    assert nets.converged
+    assert float(((got["y"] - got["yhat"]) ** 2).mean()) < 0.4 * float(got["y"].var())
+
+
 def test_rows_without_inputs_or_model_get_no_output(spark):
     schema = "k string, x array<double>, y double"
     train = spark.createDataFrame([("a", [float(i), 1.0], float(i)) for i in range(50)], schema)
