@@ -68,6 +68,11 @@ class _Words(dict):
         return self.pairs[pair]
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) <= 24 and word not in ("'re", "'ve", "'ll"):  # faster than the recurrence
+            if len(self) >= _KEPT:
+                self.clear()
+            self[word] = np.array([len(self.encode(word[:n])) for n in range(1, len(word) + 1)], np.int32).tobytes()
+            return self[word]
         data, counts, last = word.encode(), [0], [b""]
         for end in range(1, len(data) + 1):
             for start in range(max(end - self.longest, 0), end):
