@@ -93,9 +93,9 @@ class Words:
         return at, mixed(h[at] + np.uint64(size))
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Cut one slice of ``text_slices`` into words."""
-    inside = _IN_WORD[data]
+def words_of(data: np.ndarray, offsets: np.ndarray, alphabet: np.ndarray = _IN_WORD) -> Words:
+    """Cut one slice of ``text_slices`` into words; ``alphabet`` tells for each byte whether it belongs to a word."""
+    inside = alphabet[data]
     border = np.zeros(len(data) + 1, dtype=bool)
     border[offsets] = True
     before = np.concatenate(([False], inside[:-1])) if len(data) else inside
