@@ -15,14 +15,16 @@ ticker), each test block after all its training rows.
 
 from __future__ import annotations
 
+import logging
 import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickpanel.operators import metrics as M
+from tickpanel.operators.deep import Net, fit_deep_nets
 from tickpanel.operators.indexing import with_row_index
 from tickpanel.operators.neural import fit_keyed_nets
 from tickpanel.plans.baselines import METRIC_COLS, signed_rank, test_metrics
@@ -33,9 +35,11 @@ from tickpanel.plans.panel import (
     MIN_ROWS,
     MIN_TEST_ROWS,
     build_panel,
+    eligible_groups,
     group_rows,
 )
 from tickpanel.session import ensure_checkpoint_dir
+from tickpanel.sources.tables import read_table
 
 FOLDS = 5
 REG_LABEL = "target"
@@ -44,6 +48,12 @@ PERMUTATION_REPEATS = 10
 SHAPLEY_ROWS = 200
 SHAPLEY_BACKGROUND = 100
 SHAPLEY_PERMUTATIONS = 8
+FEATURES = FEATURE_GROUPS["All"]
+HIDDEN = (64, 32)
+HELD_SHARE = 15  # percent of the training rows held out to stop in time
+SHORT_PATIENCE = 5  # epochs without a better held-out score after which the many networks of a comparison stop
+
+log = logging.getLogger("tickpanel")
 
 
 def _train_flag(split_date: str):
@@ -107,50 +117,51 @@ def _all_listed(metrics: DataFrame, rows: DataFrame, key: str, wanted: list, spl
     return out.fillna(0, ["n_train", "n_test"]).withColumn("reason", F.when(F.col("_trained").isNull(), few)).drop("_trained")
 
 
-def feature_group_ablation(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE,
-                           panel: DataFrame | None = None) -> DataFrame:
-    """One neural regressor of the next-day log return per feature group; test metrics per group.
+def network_rows(rows: DataFrame, features: list[str], label: str, part: Column, kind: Column | None = None) -> DataFrame:
+    """The rows as the networks read them, next to mack and date; missing features stay missing."""
+    return rows.select("mack", "date", F.array(*[F.col(c).cast("double") for c in features]).alias("x"), F.col(label).cast("double").alias("y"), part.cast("int").alias("part"),
+                       (F.pmod(F.xxhash64("mack", "date"), F.lit(100)) < HELD_SHARE).alias("held"), (F.lit(None) if kind is None else kind).cast("string").alias("kind"))
 
-    Columns: feature_group, features, n_train, n_test, r2, rmse, mae,
-    accuracy / precision / recall / f1 of the predicted direction, auc,
-    reason.  A group without enough complete rows has its counts, NULL
-    metrics and the reason.
-    """
-    rows = stacked_rows(spark, data_dir, REG_LABEL, panel=panel)
-    nets, test, _ = _fit_split(rows, ["group"], "regression", split_date)
-    # scored once: every metric below is another aggregate over the same predictions
-    pred = nets.transform(test).persist()
-    m = _all_listed(test_metrics(pred, ["group"]), rows, "group", list(FEATURE_GROUPS), split_date)
-    sizes = F.create_map(*[F.lit(x) for name, cols in FEATURE_GROUPS.items() for x in (name, len(cols))])
-    return m.select(F.col("group").alias("feature_group"), F.element_at(sizes, F.col("group")).alias("features"),
-                    "n_train", "n_test", *METRIC_COLS, "reason")
 
+def feature_group_ablation(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE, panel: DataFrame | None = None) -> DataFrame:
+    """One network per feature group for the next day's log return; test metrics per group.
 
-def _group_label(c: str):
-    return c.lower().replace("+", "_")
+    Columns: feature_group, features, n_train, n_test, r2, rmse, mae, accuracy / precision / recall / f1 of the predicted direction, auc,
+    reason. A group without enough complete rows has its counts, null metrics and the reason. All groups learn from the same rows.
+    """
+    ensure_checkpoint_dir(spark)
+    cases = network_rows(panel if panel is not None else build_panel(spark, data_dir), FEATURES, REG_LABEL, ~_train_flag(split_date)).checkpoint()
+    places = {name: tuple(FEATURES.index(c) for c in cols) for name, cols in FEATURE_GROUPS.items()}
+    complete = {name: F.forall(F.array(*[F.col("x")[i] for i in at], F.col("y")), lambda v: v.isNotNull() & ~F.isnan(v)) for name, at in places.items()}
+    counts = cases.agg(*[F.count_if(ok & (F.col("part") == part)).alias(f"{name} {part}") for name, ok in complete.items() for part in (0, 1)]).first()
+    sizes = [(name, len(at), counts[f"{name} 0"], counts[f"{name} 1"]) for name, at in places.items()]
+    few = f"fewer than {MIN_ROWS} complete rows, than {MIN_TEST_ROWS} of them to test, or none to learn from"
+    enough = {name for name, _, train, test in sizes if train and train + test >= MIN_ROWS and test >= MIN_TEST_ROWS}
+    fitted = fit_deep_nets(cases, {name: Net(HIDDEN, places[name], before=1, tests=1) for name in places if name in enough}, patience=SHORT_PATIENCE)
+    pred = fitted.score(cases, ["mack", "date"]).withColumnRenamed("net", "feature_group").checkpoint()
+    listed = spark.createDataFrame([(*s, None if s[0] in enough else few) for s in sizes], "feature_group string, features int, n_train bigint, n_test bigint, reason string")
+    return listed.join(test_metrics(pred, ["feature_group"]).drop("n_train", "n_test"), "feature_group", "left").select("feature_group", "features", "n_train", "n_test", *METRIC_COLS, "reason")
 
 
 def sector_feature_grid(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
-    """One classifier per (sector, feature group) on the dead-zone label; test accuracy and AUC pivoted by group.
+    """One classifier per sector and feature group on the dead-zone label; test accuracy and AUC of all sectors, pivoted by group.
 
-    One row per (sector, metric) with a column per feature group; a cell is
-    null where the (sector, group) model could not be trained.
+    Two rows per sector (metric: accuracy, auc) with a column for each group. A cell is null where too few rows are complete or
+    they hold one class; ``reason`` names these groups. All classifiers learn from the same rows, in the same passes.
     """
-    rows = stacked_rows(spark, data_dir, CLS_LABEL, keys=["sector"])
-    keys = ["sector", "group"]
-    nets, test, _ = _fit_split(rows, keys, "classification", split_date)
-    pred = nets.transform(test, out="prob").persist()
-    counts = M.binary_counts(pred, keys, F.col("y"), (F.col("prob") >= 0.5).cast("int"))
-    acc = M.binary_scores(counts).select(*keys, "accuracy")
-    auc = M.auc(pred.withColumn("t", F.col("y").cast("int")), keys, "t", "prob")
-    long = acc.join(auc, keys)
-    cells = long.select(*keys, F.explode(F.array(
-        F.struct(F.lit("accuracy").alias("metric"), F.col("accuracy").alias("value")),
-        F.struct(F.lit("auc").alias("metric"), F.col("auc").alias("value")),
-    )).alias("c")).select(*keys, "c.metric", "c.value")
-    names = list(FEATURE_GROUPS)
-    wide = cells.groupBy("sector", "metric").pivot("group", names).agg(F.first("value"))
-    return wide.select("sector", "metric", *[F.col(f"`{g}`").alias(_group_label(g)) for g in names])
+    panel = panel_once(spark, data_dir)
+    cases = network_rows(panel, FEATURES, CLS_LABEL, ~_train_flag(split_date), F.col("sector")).where("y is not null").checkpoint()
+    enough = {(r["sector"], r["feature_group"]) for r in eligible_groups(panel, split_date).where("eligible").collect()}
+    nets = {f"{sector}\t{group}": Net((32,), tuple(FEATURES.index(c) for c in FEATURE_GROUPS[group]), before=1, tests=1, kind=sector) for sector, group in sorted(enough)}
+    pred = fit_deep_nets(cases, nets, classify=True, patience=SHORT_PATIENCE).score(cases, []).withColumn("t", F.col("y").cast("int")).checkpoint()
+    scores = M.binary_scores(M.binary_counts(pred, ["net"], F.col("t"), (F.col("yhat") >= 0.5).cast("int"))).join(M.auc(pred, ["net"], "t", "yhat"), "net")
+    cells = scores.select(F.split("net", "\t")[0].alias("sector"), F.split("net", "\t")[1].alias("group"), F.explode(F.create_map(F.lit("accuracy"), "accuracy", F.lit("auc"), "auc")).alias("metric", "value"))
+    groups = list(FEATURE_GROUPS)
+    wide = cells.groupBy("sector", "metric").pivot("group", groups).agg(F.first("value"))
+    all_rows = read_table(spark, data_dir, "sectors").select("sector", F.explode(F.array(F.lit("accuracy"), F.lit("auc"))).alias("metric"))
+    missing = F.array_compact(F.array(*[F.when(F.col(f"`{g}`").isNull(), F.lit(g)) for g in groups]))
+    reason = F.when(F.size(missing) > 0, F.concat(F.lit("too few complete rows, or one class: "), F.array_join(missing, ", ")))
+    return all_rows.join(wide, ["sector", "metric"], "left").select("sector", "metric", *[F.col(f"`{g}`").alias(g.lower().replace("+", "_")) for g in groups], reason.alias("reason"))
 
 
 def _positions(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -273,11 +284,12 @@ def paired_group_cv(spark: SparkSession, data_dir: str, group_a: str = "Technica
 
 def best_group(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE,
                panel: DataFrame | None = None) -> str:
-    """Feature group with the highest test R-squared (ties: name); a single-row result."""
+    """Feature group with the highest test R-squared (ties: name); all features, with a warning, if no group has enough rows."""
     a = feature_group_ablation(spark, data_dir, split_date, panel=panel)
     r = a.filter("r2 is not null").orderBy(F.col("r2").desc_nulls_last(), "feature_group").select("feature_group").first()
     if r is None:
-        raise ValueError("no feature group has enough rows to train a model")
+        log.warning("no feature group has enough rows to train a model; there are no results")
+        return "All"
     return r["feature_group"]
 
 
@@ -323,7 +335,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = PE
     names = FEATURE_GROUPS[g]
     test = test.select("mack", "date", "group", "x", "y")
     base = nets.transform(test)
-    base_r2 = M.regression_metrics(base, ["group"]).select("r2").first()["r2"]
+    base_r2 = M.regression_metrics(base, ["group"]).agg(F.max("r2")).first()[0]  # one group; null without a model
     orig = with_row_index(test, ["date", "mack"], "i")
     reps = test.select("mack", "date", "x").withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
     shuffled = with_row_index(
@@ -336,14 +348,14 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = PE
     ).drop("donor")
     scored = nets.transform(per_feature)
     r2 = M.regression_metrics(scored, ["feature_pos", "rep"]).select("feature_pos", "rep", "r2")
-    drop = r2.withColumn("drop", F.lit(base_r2) - F.col("r2"))
+    drop = r2.withColumn("drop", F.lit(base_r2).cast("double") - F.col("r2"))
     name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("feature_pos") + 1)
     return drop.groupBy("feature_pos").agg(
         F.avg("drop").alias("importance_mean"), F.stddev_pop("drop").alias("importance_std"),
         F.count(F.lit(1)).cast("int").alias("repeats"),
     ).select(
         F.lit(g).alias("feature_group"), name_of.alias("feature"), "importance_mean", "importance_std", "repeats",
-        F.lit(base_r2).alias("base_r2"),
+        F.lit(base_r2).cast("double").alias("base_r2"),
     )
 
 
@@ -368,8 +380,8 @@ def shapley_attributions(spark: SparkSession, data_dir: str, rows: int = SHAPLEY
     g, nets, train_rows, test = _best_model(spark, data_dir, split_date)
     names = FEATURE_GROUPS[g]
     key = (g,)
-    bg = np.vstack([r["x"] for r in _sample(train_rows.filter(_train_flag(split_date)), background, seed + 1)
-                    .select("x").collect()])
+    bg = np.array([r["x"] for r in _sample(train_rows.filter(_train_flag(split_date)), background, seed + 1)
+                   .select("x").collect()])
     explain = _sample(test, rows, seed).select("mack", "date", "x").repartition(8)
     d = len(names)
 
