@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["bars", "tickers", "sectors", "fundamentals", "news", "headline_logits", "headline_labels", "forecasts", "horizon_forecasts"]
+TABLES = ["bars", "tickers", "sectors", "fundamentals", "news", "headline_logits", "headline_labels", "second_labels", "forecasts", "horizon_forecasts"]
 
 
 def duck(data_dir: str, sql: str) -> pd.DataFrame:

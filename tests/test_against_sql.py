@@ -17,6 +17,7 @@ from tickpanel.plans import (
     splits,
     studies,
     targets,
+    trading,
 )
 
 CASES = [
@@ -72,6 +73,10 @@ CASES = [
     (sentiment.sentiment_label_shares, sentiment.SENTIMENT_LABEL_SHARES_SQL),
     (sentiment.news_source_coverage, sentiment.NEWS_SOURCE_COVERAGE_SQL),
     (fundamentals.fundamentals_asof_daily, fundamentals.FUNDAMENTALS_ASOF_DAILY_SQL),
+    (fundamentals.fundamentals_point_in_time, fundamentals.FUNDAMENTALS_POINT_IN_TIME_SQL),
+    (trading.trade_ledger, trading.TRADE_LEDGER_SQL),
+    (trading.sector_bar_sample, trading.SECTOR_BAR_SAMPLE_SQL),  # small sets are drawn whole
+    (trading.label_agreement, trading.LABEL_AGREEMENT_SQL),
     (fundamentals.fundamentals_daily_dense, fundamentals.FUNDAMENTALS_DAILY_DENSE_SQL),
     (baselines.random_walk_baseline, baselines.RANDOM_WALK_BASELINE_SQL),
     (baselines.ar1_baseline, baselines.AR1_BASELINE_SQL),

@@ -93,6 +93,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "news": NEWS,
     "headline_logits": HEADLINE_LOGITS,
     "headline_labels": HEADLINE_LABELS,
+    "second_labels": HEADLINE_LABELS,
     "tickers": TICKERS,
     "sectors": SECTORS,
     "forecasts": FORECASTS,
