@@ -20,6 +20,7 @@ def test_neighbours_against_all_vectors(spark):
     x[100:160] = x[100]  # repeated vectors tie
     rows = [(i, v, 1) for i, v in enumerate(x.tolist())]
     odd = [(9000, None, 1), (9050, [0.0] * 16, 1), (9100, [float("nan")] * 16, 1), (9150, [None] * 16, 1), (9200, [1.0], 1), (None, [1.0] * 16, 1)]
+    odd += [rows[0], rows[0], rows[1], rows[50], *rows[2000:2100]]  # repeated rows count once
     got = nearest(spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>, part int"), "vec_id % 50 = 0").collect()
     unit, hits = x / np.linalg.norm(x, axis=1, keepdims=True), 0
     found = {}

@@ -75,7 +75,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "vec_id
     """The ``k`` nearest rows found for each row for which the SQL condition ``is_query`` (on ``id_col``) holds: query_id, rank, vec_id, score.
 
     The score is the cosine in double precision, ties go to the smaller id, and a row isn't its own neighbour. Rows whose id or
-    vector is null, whose vector is zero or holds null, NaN or infinity, or is not as long as most are left out. A query that
+    vector is null, whose vector is zero or holds null, NaN or infinity, or is not as long as most are left out. Rows with one id count once,
+    with the smallest of their vectors. A query that
     finds fewer than ``k`` rows in its partitions is compared with all rows.
     """
     spark = vectors.sparkSession
@@ -87,6 +88,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "vec_id
     if usual is None:
         return spark.createDataFrame([], result)
     rows, total = rows.where(F.size("v") == usual["n"]), usual["count"]
+    rows = rows.groupBy("vec_id").agg(F.first("is_query").alias("is_query"), F.min("v").alias("v"))
     parts = int(min(max(total // PART_ROWS, 1), MAX_PARTS))
     few = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 2_000_000 * SAMPLE_ROWS / total  # so that tasks don't send SAMPLE_ROWS each
     sample = rows.where(few).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("v").toArrow()["v"].combine_chunks()
