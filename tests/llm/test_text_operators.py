@@ -134,13 +134,31 @@ def test_packing_keeps_every_token_once_without_gaps(spark, tokenizer):
     assert sorted(fill) == list(range(len(fill))) and sorted(fill.values())[1:] == [256] * (len(fill) - 1)
 
 
-def test_each_window_follows_the_shares_of_the_sources():
-    rounds = packing.Rounds([60_000, 30_000, 9_000, 1_000], 1000)
-    place = [rounds.position(np.full(n, q), np.arange(n)) for q, n in enumerate([60_000, 30_000, 9_000, 1_000])]
-    assert np.array_equal(np.sort(np.concatenate(place)), np.arange(100_000))
-    for start in range(0, 100_000, 10_000):
-        shares = [((p >= start) & (p < start + 10_000)).mean() * len(p) / 10_000 for p in place]
-        assert np.allclose(shares, [0.6, 0.3, 0.09, 0.01], atol=0.03)
+def shares(spark, tokenizer, sizes: dict[str | None, int]) -> dict[str | None, np.ndarray]:
+    """Share of each source in every tenth of the packed tokens; documents are one word of ten tokens or so."""
+    texts = [(i, source, "qzx " * 9) for source, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame(texts, "n int, source string, text string").withColumn("doc_id", F.coalesce("source", F.lit("none")))
+    pieces = packing.pack(docs.repartition(6), tokenizer).select("doc_id", "length", (F.col("sequence_id") * packing.LENGTH + F.col("offset")).alias("place")).toPandas()
+    end = (pieces["place"] + pieces["length"]).max()
+    assert pieces["length"].sum() == end
+    tenth = (pieces["place"] * 10 // end).astype(int)
+    table = pieces.pivot_table(index="doc_id", columns=tenth, values="length", aggfunc="sum", fill_value=0)
+    return {name: (row / table.sum()).to_numpy() for name, row in table.iterrows()}
+
+
+def test_each_window_follows_the_shares_of_the_sources(spark, tokenizer):
+    got = shares(spark, tokenizer, {"a": 6000, "b": 3000, None: 900, "d": 100})
+    for name, share in {"a": 0.6, "b": 0.3, "none": 0.09, "d": 0.01}.items():
+        assert np.allclose(got[name], share, atol=0.03)
+
+
+def test_each_of_many_sources_is_spread_over_all_windows(spark, tokenizer):
+    got = shares(spark, tokenizer, {f"s{i}": 60 for i in range(400)})
+    assert len(got) == 400 and all(np.allclose(x, 1 / 400, atol=0.002) for x in got.values())
+
+
+def test_an_empty_table_packs_to_nothing(spark, tokenizer):
+    assert packing.pack(corpus(spark, [None]).limit(0), tokenizer).count() == 0
 
 
 PLAIN = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}

@@ -2,9 +2,9 @@
 
 The documents of a source form a queue. Queues are served in rounds of one sequence each by deficit round-robin:
 a queue earns its share of every round and sends a quantum of tokens when it has earned one, so what it is owed
-carries over from round to round. When a quantum is sent follows from the queues' lengths alone; each task therefore
-knows the place of its tokens in the global order, and rounds run on across partitions without gaps. Only
-the last sequence of all has room left.
+carries over from round to round. When a quantum is sent follows from its place in the queue and the queue's length
+alone. The rounds are therefore laid out by a shuffle, for any number of sources, and run on across partitions without
+gaps. Only the last sequence of all has room left.
 """
 
 from __future__ import annotations
@@ -24,41 +24,29 @@ from tickpanel.llm.storage import documents, stored
 LENGTH = 1024
 #: Tokens that a queue sends at once.
 QUANTUM = 128
-#: The sources with the most documents have queues of their own; all others share one.
-OWN_QUEUES = 255
 #: Token after each document.
 END_OF_TEXT = 0
+#: Rounds that one task lays out at a time (about a million tokens).
+STRETCH = 1024
 #: Tokens that a task holds at a time.
 _CHUNK = 1 << 21
 
 
-class Rounds:
-    """When each queue sends its quanta, and where they lie in the global order of tokens."""
+def _binaries(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of ``ids`` as binary values."""
+    ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32) * ids.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(ids))])
 
-    def __init__(self, totals: list[int], length: int) -> None:
-        self.totals = np.array(totals, np.int64)
-        self.quanta = -(-self.totals // QUANTUM)
-        self.rounds = max(-(-int(self.totals.sum()) // length), 1)
-        self.pace = self.rounds / np.maximum(self.quanta, 1)  #: rounds from one quantum to the next
-        self.phase = np.modf((np.arange(len(totals)) + 1) * 0.6180339887498949)[0]  #: keeps equal queues from sending together
 
-    def round_of(self, queue: np.ndarray, quantum: np.ndarray) -> np.ndarray:
-        return np.floor((quantum + self.phase[queue]) * self.pace[queue]).astype(np.int64)
-
-    def sent(self, queue: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Tokens that a queue has sent before a round."""
-        n = np.clip(np.floor(before / self.pace[queue] - self.phase[queue]).astype(np.int64) - 1, 0, self.quanta[queue])
-        for _ in range(3):
-            n += (n < self.quanta[queue]) & (self.round_of(queue, n) < before)
-        return np.minimum(n * QUANTUM, self.totals[queue])
-
-    def position(self, queue: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """Global place of a token, given by its queue and its place there."""
-        at = self.round_of(queue, token // QUANTUM)
-        place = token - self.sent(queue, at)
-        for other in range(len(self.totals)):
-            place += self.sent(np.full(len(at), other), at + (other < queue))
-        return place
+def _places(sizes: DataFrame) -> DataFrame:
+    """Tokens before each stretch, from the tokens in it: running sums over blocks of stretches, then over the blocks."""
+    sizes = sizes.withColumn("block", F.expr("stretch div 4096"))
+    before = Window.partitionBy("block").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = sizes.groupBy("block").agg(F.sum("tokens").alias("tokens"))
+    earlier = Window.partitionBy(F.lit(0)).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # a row for every 4 billion tokens
+    blocks = blocks.select("block", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("first"))
+    inside = sizes.select("stretch", "block", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("inside"))
+    return inside.join(blocks, "block").select("stretch", (F.col("first") + F.col("inside")).alias("first"))
 
 
 def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", length: int = LENGTH) -> DataFrame:
@@ -66,78 +54,76 @@ def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str
 
     A document is its token ids and END_OF_TEXT; each id lies in one piece. The pieces of a sequence fill it from offset 0 without gaps.
     Null and empty texts are END_OF_TEXT alone, a null source is a source, and repeated documents are packed as often
-    as they occur. ``tokenizer`` is the path of a tokenizer file that every executor can read.
+    as they occur. Texts of any length are packed whole; a task holds one text at a time beside its chunk. An empty table gives
+    no pieces. ``tokenizer`` is the path of a tokenizer file that every executor can read.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"), F.col(text_col).alias("text"))
-    largest = rows.groupBy("source").count().orderBy(F.desc("count"), "source").limit(OWN_QUEUES).select("source").collect()
-    queues = docs.sparkSession.createDataFrame([(r["source"], i) for i, r in enumerate(largest)], "name string, queue int")
-    rows = rows.join(F.broadcast(queues), F.col("source").eqNullSafe(F.col("name")), "left").select(
-        "doc_id", F.coalesce("queue", F.lit(OWN_QUEUES)).alias("queue"), "text")
+    quantum = min(QUANTUM, length)
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(F.col(source_col).cast("string")).alias("queue"), F.col(text_col).alias("text"))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, part, before = load_encoding(tokenizer), TaskContext.get().partitionId(), np.zeros(OWN_QUEUES + 1, np.int64)
+        """Documents cut where a quantum of their queue ends."""
+        encoding, part, sent = load_encoding(tokenizer), TaskContext.get().partitionId(), {}
         width = np.uint16 if encoding.n_vocab <= 1 << 16 else np.uint32
 
-        def batch_of(batch: pa.RecordBatch, first: int, ids: list[bytes], n: list[int], at: list[int]) -> pa.RecordBatch:
-            own = batch.slice(first, len(ids))
-            return pa.record_batch([own.column(0), own.column(1), pa.array([part] * len(ids), pa.int32()), pa.array(at, pa.int64()),
-                                    pa.array(n, pa.int64()), pa.array(ids, pa.binary())], names=["doc_id", "queue", "part", "before", "n", "ids"])
+        def cut(own: pa.RecordBatch, tokens: list[np.ndarray], at: list[int]) -> pa.RecordBatch:
+            n, at = np.array([len(x) for x in tokens]), np.array(at)
+            cuts = (at + n - 1) // quantum - at // quantum + 1
+            doc = np.repeat(np.arange(len(n)), cuts)
+            turn = np.arange(len(doc)) - np.repeat(np.cumsum(cuts) - cuts, cuts) + (at // quantum)[doc]
+            first, last = np.maximum(turn * quantum, at[doc]), np.minimum((turn + 1) * quantum, (at + n)[doc])
+            take = pa.array(doc)
+            return pa.record_batch([own.column(0).take(take), own.column(1).take(take), pa.array(np.full(len(doc), part, np.int32)), pa.array(first),
+                                    pa.array(first - at[doc]), pa.array(last - first), _binaries(np.concatenate(tokens), last - first), pa.array(n[doc])],
+                                   names=["doc_id", "queue", "part", "before", "start", "n", "ids", "doc_tokens"])
 
         for batch in batches:
-            first, ids, n, at = 0, [], [], []
+            done, tokens, at, held = 0, [], [], 0
             for text, queue in zip(batch.column(2), batch.column(1).to_pylist(), strict=True):
-                tokens = np.append(encode(encoding, text.as_py() or ""), END_OF_TEXT).astype(width)
-                ids.append(tokens.tobytes())
-                n.append(len(tokens))
-                at.append(int(before[queue]))
-                before[queue] += len(tokens)
-                if len(ids) % 256 == 0 and sum(n) >= _CHUNK:
-                    yield batch_of(batch, first, ids, n, at)
-                    first, ids, n, at = first + len(ids), [], [], []
-            yield batch_of(batch, first, ids, n, at)
+                tokens.append(np.append(encode(encoding, text.as_py() or ""), END_OF_TEXT).astype(width))
+                at.append(sent.get(queue, 0))
+                sent[queue] = at[-1] + len(tokens[-1])
+                held += len(tokens[-1])
+                if held >= _CHUNK:
+                    yield cut(batch.slice(done, len(tokens)), tokens, at)
+                    done, tokens, at, held = done + len(tokens), [], [], 0
+            if tokens:
+                yield cut(batch.slice(done), tokens, at)
 
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    tokens = stored(rows.mapInArrow(tokenize, f"doc_id {id_type}, queue int, part int, before bigint, n bigint, ids binary"), "token-ids")
-    parts = tokens.groupBy("queue", "part").agg(F.sum("n").alias("n"))  # a row for each queue and task
-    earlier = Window.partitionBy("queue").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = stored(parts.select("queue", "part", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start")), "queue-parts")
-    totals = {r["queue"]: r["n"] for r in parts.groupBy("queue").agg(F.sum("n").alias("n")).collect()}
-    rounds = Rounds([totals.get(q, 0) for q in range(max(totals, default=0) + 1)], length)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    quanta = stored(rows.mapInArrow(tokenize, f"doc_id {id_type}, queue bigint, part int, before bigint, start bigint, n bigint, ids binary, doc_tokens bigint"), "token-ids")
+    own = Window.partitionBy("queue")
+    earlier = own.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    queues = quanta.groupBy("queue", "part").agg(F.sum("n").alias("tokens"))  # a row for each queue and task
+    queues = stored(queues.select("queue", "part", "tokens", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("first"),
+                                  F.sum("tokens").over(own).alias("queue_tokens")), "queue-parts")
+    rounds = -(-(queues.agg(F.sum("tokens")).first()[0] or 0) // length)
+
+    # A queue goes once around a ring of all rounds, from a point of its own: equal queues don't send together.
+    place = F.col("first") + F.col("before")
+    turn = place / F.greatest("queue_tokens", F.lit(quantum)) + F.pmod("queue", F.lit(1 << 20)) / (1 << 20) * quantum / F.greatest("queue_tokens", F.lit(quantum))
+    sent = (quanta.join(queues.drop("tokens"), ["queue", "part"]).withColumn("place", place)
+            .withColumn("round", F.least(F.floor((turn - F.floor(turn)) * rounds), F.lit(max(rounds - 1, 0)))).withColumn("stretch", F.expr(f"round div {STRETCH}")))
+    order = Window.partitionBy("stretch").orderBy("round", "queue", "place").rowsBetween(Window.unboundedPreceding, -1)
+    laid = stored(sent.select("stretch", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("inside"), "doc_id", "start", "n", "ids", "doc_tokens"), "rounds")
+    firsts = stored(_places(laid.groupBy("stretch").agg(F.sum("n").alias("tokens"))), "stretches")
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pieces at their places; a quantum that runs over the end of its sequence goes on in the next."""
         for batch in batches:
-            sizes = batch.column("n").to_numpy()
-            first = 0
-            while first < len(sizes):
-                many = max(int(np.searchsorted(np.cumsum(sizes[first:]), _CHUNK, "right")), 1)
-                yield pieces(batch.slice(first, many))
-                first += many
-
-    def pieces(batch: pa.RecordBatch) -> pa.RecordBatch:
-        queue, at, n = (batch.column(x).to_numpy() for x in ("queue", "at", "n"))
-        raw = b"".join(x.as_py() for x in batch.column("ids"))
-        ids = np.frombuffer(raw, np.uint16 if len(raw) == 2 * n.sum() else np.uint32).astype("<u4")
-        first, last = at // QUANTUM, (at + n - 1) // QUANTUM
-        doc = np.repeat(np.arange(len(n)), last - first + 1)
-        quantum = np.arange(len(doc)) - np.repeat(np.cumsum(last - first + 1) - (last - first + 1), last - first + 1) + first[doc]
-        lo, hi = np.maximum(quantum * QUANTUM, at[doc]), np.minimum((quantum + 1) * QUANTUM, (at + n)[doc])
-        place = rounds.position(queue[doc], lo)
-        room = length - place % length
-        split = np.flatnonzero(hi - lo > room)  # runs over the end of its sequence
-        order = np.argsort(np.concatenate([np.arange(len(lo)), split]), kind="stable")
-        doc, place = np.concatenate([doc, doc[split]])[order], np.concatenate([place, (place + room)[split]])[order]
-        cut_at = (lo + room)[split]
-        lo2, hi2 = np.concatenate([lo, cut_at])[order], hi.copy()
-        hi2[split] = cut_at
-        hi2 = np.concatenate([hi2, hi[split]])[order]
-        ends = np.concatenate(([0], np.cumsum(hi2 - lo2))).astype(np.int32) * 4
-        cut_ids = pa.Array.from_buffers(pa.binary(), len(lo2), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
-        return pa.record_batch([batch.column("doc_id").take(pa.array(doc)), pa.array(lo2 - at[doc]), pa.array(hi2 - lo2), cut_ids, pa.array(n[doc]),
-                                pa.array(place // length), pa.array(place % length)],
-                               names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-
-    placed = tokens.join(parts.select("queue", "part", "start"), ["queue", "part"]).select("doc_id", "queue", (F.col("start") + F.col("before")).alias("at"), "n", "ids")
-    return placed.mapInArrow(cut, f"doc_id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
+            place, start, n = (batch.column(x).to_numpy() for x in ("place", "start", "n"))
+            raw = b"".join(batch.column("ids").to_pylist())
+            ids = np.frombuffer(raw, np.uint16 if len(raw) == 2 * n.sum() else np.uint32).astype("<u4")
+            room = length - place % length
+            row = np.repeat(np.arange(len(n)), 1 + (n > room))
+            second = np.append(False, row[1:] == row[:-1])[:len(row)]
+            first, last = np.where(second, room[row], 0), np.where(second, n[row], np.minimum(n, room)[row])
+            place = place[row] + first
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(row)), pa.array(start[row] + first), pa.array(last - first), _binaries(ids, last - first),
+                                   batch.column("doc_tokens").take(pa.array(row)), pa.array(place // length), pa.array(place % length)],
+                                  names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
+
+    placed = laid.join(firsts, "stretch").select("doc_id", (F.col("first") + F.col("inside")).alias("place"), "start", "n", "ids", "doc_tokens")
+    return placed.mapInArrow(fill, f"doc_id {id_type}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
