@@ -107,11 +107,13 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     Without labelled texts every prediction is ``und``.
     """
-    picked = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+    texts = (labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+             .select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("ids"))
+    few = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < (2 << 40) * F.lit(sample_rows) / F.greatest("ids", F.lit(1))  # twice what is needed
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = (picked.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"))
-           .withColumn("rank", rank).where(F.col("rank") <= sample_rows).drop("rank").distinct())
-    texts = picked.select(F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    ids = (texts.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(few).select("doc_id", "lang").distinct()
+           .withColumn("rank", rank).where(F.col("rank") <= sample_rows).drop("rank"))
     counts = (texts.join(F.broadcast(ids), ["doc_id", "lang"]).select(_padded("text"), "lang").mapInArrow(_texts_with_grams, "lang string, gram bigint, n bigint")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     counts = stored(counts, "language-n-grams")
