@@ -91,14 +91,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                  sample_rows: int = SAMPLE_ROWS, swap_penalty: float = 10.0, ridge: float = 0.1) -> ToxicityModel:
     """Fit the classifier on at most ``sample_rows`` labelled texts.
 
-    Rows with a null id or label are left out. Without labels, or with labels of one kind only, every
+    Rows with a null id or label are left out. An id counts once: it is toxic if any of its labels says so, and has the smallest
+    of its texts. Without labels, or with labels of one kind only, every
     text gets the same score: the share of toxic labels, 0 if there are none.
     """
     ids = (labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
-           .select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
-           .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_rows))
+           .groupBy(F.col(id_col).alias("doc_id")).agg(F.max(F.col(label_col).cast("int")).alias("label"))
+           .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    rows = texts.join(F.broadcast(ids), "doc_id").select("text", "label").mapInArrow(_word_sets, "words binary, label int").toPandas()
+    picked = texts.join(F.broadcast(ids), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    rows = picked.select("text", "label").mapInArrow(_word_sets, "words binary, label int").toPandas()
     y = (rows["label"].to_numpy(np.int64) > 0).astype(float)
     sets = [np.frombuffer(x, np.uint64) for x in rows["words"]]
     if not len(y) or y.min() == y.max():
