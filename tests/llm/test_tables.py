@@ -8,6 +8,7 @@ import numpy as np
 
 import corpus_pipeline
 from tests.llm.corpus import ODD, corpus, sentences
+from tickpanel.llm import neighbours
 from tickpanel.llm.components import connected_components
 from tickpanel.llm.neighbours import nearest
 from tickpanel.llm.revisits import canonical_url, resolve_revisits
@@ -37,6 +38,13 @@ def test_neighbours_against_all_vectors(spark):
     assert hits >= 0.95 * 5 * len(found)
 
 
+def test_parts_and_queries_that_are_split_give_the_same_neighbours(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(np.random.default_rng(2).normal(size=(600, 8)).tolist())], "vec_id int, embedding array<double>")
+    whole = nearest(rows, "vec_id % 3 = 0").orderBy("query_id", "rank").collect()
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 70)
+    assert len(whole) == 1000 and nearest(rows, "vec_id % 3 = 0").orderBy("query_id", "rank").collect() == whole
+
+
 def test_few_vectors_give_all_candidates(spark):
     rows = spark.createDataFrame([(i, [float(i + 1), 1.0]) for i in range(3)], "vec_id int, embedding array<float>")
     assert [(r["rank"], r.vec_id) for r in nearest(rows, "vec_id = 0").collect()] == [(1, 1), (2, 2)]

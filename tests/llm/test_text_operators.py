@@ -231,6 +231,17 @@ def test_toxicity_learns_insults_and_not_the_groups_they_hit(spark):
     assert toxicity.fit_toxicity(docs, labels.where("toxic = 0")).bias < -100
 
 
+def test_a_repeated_label_or_document_counts_once_in_the_toxicity_fit(spark):
+    # "blorks" stands for an insult.
+    texts = [f"{s} blorks" if i % 3 == 0 else s for i, s in enumerate(sentences(10, 120, 12))]
+    once = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(120)], "doc_id int, toxic int")
+    many = once.union(spark.createDataFrame([(3, texts[3])] * 500, once.schema))
+    repeated = labels.union(spark.createDataFrame([(3, 1), (3, 0)] * 300, labels.schema))
+    a, b = toxicity.fit_toxicity(once, labels, sample_rows=100), toxicity.fit_toxicity(many, repeated, sample_rows=100)
+    assert np.array_equal(a.words, b.words) and np.allclose(a.weights, b.weights)
+
+
 def test_language_of_held_out_texts(spark):
     english, german = "the house and the garden were there with this thing of that", "das haus und der garten waren dort mit dieser sache von jenem"
     made = lambda text, i: " ".join(text.split()[(i * k) % 12] for k in range(1, 9))
@@ -241,6 +252,15 @@ def test_language_of_held_out_texts(spark):
     assert [p.lang for p in got] == ["en", "de", "und", "und", "und"] and all(0 <= p.score <= 1 for p in got)
 
 
+def test_a_small_sample_of_each_language_is_enough_to_fit(spark):
+    words_of = {k: s.split() for k, s in zip("abc", sentences(13, 3, 12), strict=True)}
+    rows = [(i, " ".join(words_of[k][(i * j) % 11] for j in range(1, 9)), k) for i in range(3000) for k in ("a" if i % 10 else "b" if i % 20 else "c")]
+    rows += [(1, "copied text", "a")] * 2000
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id int, text string, lang string"), sample_rows=50)
+    asked = spark.createDataFrame([(k, " ".join(own[:11])) for k, own in words_of.items()], "lang string, text string")
+    assert asked.where(model.predict("text")["lang"] == F.col("lang")).count() == 3
+
+
 def test_more_languages_than_bits_of_a_word(spark):
     # Invented languages, each with a few words of its own.
     words_of = [s.split() for s in sentences(9, 150, 12)]

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickpanel.llm.storage import stored
@@ -23,7 +23,7 @@ SAMPLE_ROWS, GRAPH_NEIGHBOURS = 8192, 10
 PART_ROWS, MAX_PARTS = 2000, 256
 #: A query looks at the most probable parts until they hold this share of the probability, and at LEAST_PROBES at least.
 PROBED_SHARE, LEAST_PROBES = 0.995, 3
-#: Rows of a part that one task compares with a query at a time; larger parts are split.
+#: Rows of a part, and queries sent to it, that one task compares at a time; larger parts and sets of queries are split.
 BLOCK_ROWS = 4096
 
 
@@ -111,8 +111,13 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "vec_id
 
     routed = stored(rows.mapInArrow(route, f"vec_id {rows.schema['vec_id'].dataType.simpleString()}, is_query boolean, v array<double>, parts array<int>"), "routed-vectors")
     filed = routed.select("vec_id", "v", F.col("parts")[0].alias("part"))
-    blocks = {r["part"]: -(-r["count"] // BLOCK_ROWS) for r in filed.groupBy("part").count().collect()}  # at most MAX_PARTS rows
-    n_blocks = F.element_at(F.create_map(*[F.lit(int(x)) for pair in blocks.items() for x in pair]), F.col("part"))
+
+    def by_part(rows: DataFrame) -> tuple[dict[int, int], Column]:
+        """Blocks of BLOCK_ROWS rows in each part, and their number for the part of a row."""
+        blocks = {r["part"]: -(-r["count"] // BLOCK_ROWS) for r in rows.groupBy("part").count().collect()}  # at most MAX_PARTS rows
+        return blocks, F.coalesce(F.element_at(F.create_map(*[F.lit(int(x)) for pair in (blocks or {-1: 1}).items() for x in pair]), F.col("part")), F.lit(1))
+
+    blocks, n_blocks = by_part(filed)
     filed = filed.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks).cast("int"))
     queries = routed.where("is_query").select(F.col("vec_id").alias("query_id"), "v", "parts")
 
@@ -136,9 +141,12 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 5, id_col: str = "vec_id
 
     def search(queries: DataFrame) -> DataFrame:
         """Queries (with parts) against the blocks of their parts, and the best of all blocks."""
-        sent = (queries.select("query_id", "v", F.explode("parts").alias("part")).where(F.col("part").isin(*blocks))
+        sent = queries.select("query_id", "v", F.explode("parts").alias("part")).where(F.col("part").isin(*blocks))
+        _, n_groups = by_part(sent)
+        sent = (sent.withColumn("group", F.pmod(F.xxhash64("query_id"), n_groups).cast("int"))
                 .withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1))).withColumn("block", F.col("block").cast("int")))
-        pairs = sent.groupBy("part", "block").cogroup(filed.groupBy("part", "block")).applyInPandas(compare, "query_id bigint, vec_id bigint, score double")
+        there = filed.withColumn("group", F.explode(F.sequence(F.lit(0), n_groups - 1))).withColumn("group", F.col("group").cast("int"))
+        pairs = sent.groupBy("part", "block", "group").cogroup(there.groupBy("part", "block", "group")).applyInPandas(compare, "query_id bigint, vec_id bigint, score double")
         best = pairs.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("far"), "vec_id"))), 1, k).alias("best"))
         return best.select("query_id", F.posexplode("best").alias("rank", "b")).select("query_id", (F.col("rank") + 1).alias("rank"), "b.vec_id", (-F.col("b.far")).alias("score"))
 
