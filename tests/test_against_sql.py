@@ -8,6 +8,7 @@ from tests.oracle import assert_same, duck
 from tickpanel.plans import (
     baselines,
     distributions,
+    drift,
     evaluation,
     fundamentals,
     indicators,
@@ -21,6 +22,7 @@ from tickpanel.plans import (
 )
 
 CASES = [
+    (drift.feature_drift, drift.FEATURE_DRIFT_SQL),
     (indicators.sma_features, indicators.SMA_FEATURES_SQL),
     (indicators.sma_unshifted, indicators.SMA_UNSHIFTED_SQL),
     (indicators.ema_features, indicators.EMA_FEATURES_SQL),

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickpanel.functions.exprs import argmax3_label, prep_text
+from tickpanel.functions.exprs import argmax3_label, prep_text, utc_date
 from tickpanel.operators import metrics as M
 from tickpanel.operators import windows as W
 from tickpanel.plans.common import SPLIT_DATE, bars
@@ -31,7 +31,7 @@ from tickpanel.plans.indicators import LAG_RETURN_ROWS, add_lagged_returns
 from tickpanel.plans.models import panel_once
 from tickpanel.plans.panel import FEATURE_GROUPS, MIN_ROWS
 from tickpanel.session import ensure_checkpoint_dir, scratch_path
-from tickpanel.sources.news import distinct_items
+from tickpanel.sources.news import distinct_items, score_logits
 from tickpanel.sources.tables import read_table
 
 log = logging.getLogger("tickpanel")
@@ -223,3 +223,46 @@ def score_headlines(model: PipelineModel, news_text: DataFrame) -> DataFrame:
 def load_scorer(path: str) -> PipelineModel:
     """A scorer saved by :func:`headline_scorer` (its ``model`` folder)."""
     return PipelineModel.load(path)
+
+
+def sentiment_model_comparison(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE) -> DataFrame:
+    """Quality of three headline scorers on hand labels from ``split`` on: the external model, one trained on earlier labels, and their mean.
+
+    All are judged on the same headlines, those with logits and a label. Metrics are null without test headlines, and for the trained and
+    the combined scorer also without training headlines.
+    """
+    news = distinct_items(read_table(spark, data_dir, "news"), ["news_id", "title", "date"]).select(
+        "news_id", scorer_text("title").alias("text"), (utc_date("date") < F.lit(split).cast("date")).alias("train")
+    )
+    labels = read_table(spark, data_dir, "headline_labels").where("label in (1, 0, -1)").select("news_id", "label")
+    external = score_logits(read_table(spark, data_dir, "headline_logits")).select(
+        "news_id", F.array("sent_pos", "sent_neu", "sent_neg").alias("external")
+    )
+    ensure_checkpoint_dir(spark)
+    items = news.join(labels, "news_id").join(external, "news_id").checkpoint(eager=True)
+    n_train, n_test = items.agg(F.count_if("train"), F.count_if(~F.col("train"))).first()
+
+    test, scorers = items.where(~F.col("train")), ["external"]
+    if n_train:
+        model = _scorer_pipeline().fit(items.where("train").withColumn("class", (F.col("label") + 1).cast("double")))
+        p = vector_to_array(F.col("probability"))  # ends at the largest class that was seen
+        test = model.transform(test).withColumn("trained", F.array(*[F.coalesce(F.get(p, F.lit(i)), F.lit(0.0)) for i in (2, 1, 0)]))
+        test = test.withColumn("combined", F.zip_with("external", "trained", lambda a, b: (a + b) / 2))
+        scorers += ["trained", "combined"]
+
+    each = F.explode(F.array(*[F.struct(F.lit(s).alias("scorer"), F.col(s).alias("p")) for s in scorers]))
+    scored = test.select("label", each.alias("s")).select(
+        "s.scorer",
+        "label",
+        argmax3_label(F.col("s.p")[0], F.col("s.p")[1], F.col("s.p")[2]).alias("predicted"),
+        F.get("s.p", 1 - F.col("label")).alias("p_true"),
+    )
+    quality = scored.groupBy("scorer").agg(
+        F.count_if(F.col("predicted") == F.col("label")).alias("correct"),
+        F.avg(-F.ln(F.greatest("p_true", F.lit(1e-15)))).alias("log_loss"),
+    )
+    macro = M.per_class_f1(scored, ["scorer"], "label", "predicted").groupBy("scorer").agg(F.avg("f1").alias("macro_f1"))
+    every = spark.createDataFrame([(s, n_train, n_test) for s in ("external", "trained", "combined")], "scorer string, n_train bigint, n_test bigint")
+    return every.join(quality, "scorer", "left").join(macro, "scorer", "left").select(
+        "scorer", "n_train", "n_test", "correct", "macro_f1", "log_loss"
+    )
