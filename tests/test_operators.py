@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickpanel.operators import metrics as M
 from tickpanel.operators import quantiles as Q
 from tickpanel.operators import windows as W
-from tickpanel.plans.evaluation import poisson_weight, poisson_weights
+from tickpanel.plans.evaluation import _resampled_auc, poisson_weights
 
 
 def _panel(spark, series: dict[str, list]):
@@ -142,10 +142,19 @@ def test_confusion_lists_all_cells(spark):
     assert len(got) == 9 and got["count"].sum() == 2
 
 
-def test_poisson_weights_have_unit_mean(spark):
-    df = spark.range(200000).select(poisson_weight(F.lit(1), "id").alias("w"))
-    m, v = df.agg(F.avg("w"), F.var_pop("w")).first()
-    assert abs(m - 1.0) < 0.01 and abs(v - 1.0) < 0.02
+def test_resampled_auc_counts_every_pair(spark):
+    rng = np.random.default_rng(3)
+    rows = [(m, i, float(s), int(t)) for m, scores in (("ties", rng.integers(0, 4, 3000) / 4), ("many", rng.random(2500)), ("one", np.full(40, 0.5)))
+            for i, (s, t) in enumerate(zip(scores, rng.integers(0, 2, len(scores)), strict=True))]
+    df = spark.createDataFrame(rows, "model string, id int, prob_up double, t int").repartition(5)
+    got = {(r["model"], r["b"]): r["aucb"] for r in _resampled_auc(df, 6, 1, ["model", "id"]).collect()}
+    hashed = df.withColumn("h", F.xxhash64(F.lit(1), "model", "id")).toPandas()
+    for model, g in hashed.groupby("model"):
+        w, s, up = poisson_weights(g.h.to_numpy(), 6), g.prob_up.to_numpy(), g.t.to_numpy() == 1
+        right = (s[up][:, None] > s[~up]) + (s[up][:, None] == s[~up]) / 2
+        for b in range(6):
+            want = w[up, b] @ right @ w[~up, b] / (w[up, b].sum() * w[~up, b].sum())
+            assert math.isclose(got[model, b], want, rel_tol=1e-9)
 
 
 def test_poisson_weights_of_neighbouring_rows_and_resamples_are_independent():

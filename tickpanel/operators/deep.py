@@ -165,7 +165,7 @@ def fit_deep_nets(rows: DataFrame, nets: dict[Hashable, Net], classify: bool = F
     ensure_checkpoint_dir(rows.sparkSession)
     rows = rows.select("x", "y", "part", "held", "kind").where("y is not null and not isnan(y)")
     tasks = max(min(rows.count() // TASK_ROWS, 2 * rows.sparkSession.sparkContext.defaultParallelism), 1)
-    rows = rows.repartition(tasks, F.xxhash64("x", "y")).checkpoint()
+    rows = rows.repartition(tasks, F.xxhash64("x", "y")).sortWithinPartitions("y", "x", "part", "held", "kind").checkpoint()  # one order, so that reruns agree
     order, fitted = list(nets), DeepNets(nets, classify)
 
     def summed(of_rows: Callable, learning: list[int]) -> dict[int, np.ndarray]:

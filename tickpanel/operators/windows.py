@@ -60,9 +60,9 @@ def forward_ratio(value: str, h: int, key: str = "mack", order: str = "date") ->
 
 
 def forward_return(value: str, h: int, log: bool = False, key: str = "mack", order: str = "date") -> Column:
-    """Simple (ratio - 1) or log return from row t to row t+h of the same key."""
+    """Simple (ratio - 1) or log return from row t to row t+h of the same key; a log return needs two positive values."""
     ratio = forward_ratio(value, h, key, order)
-    return F.ln(ratio) if log else ratio - 1
+    return F.when(F.col(value) > 0, F.ln(ratio)) if log else ratio - 1
 
 
 def _gain_loss(value: str = "close", size: int = 14, lag: int = 1, key: str = "mack", order: str = "date"):

@@ -306,26 +306,9 @@ def _poisson_thresholds(kmax: int = 12) -> list[float]:
     return out
 
 
-def poisson_weight(*cols) -> F.Column:
-    """Deterministic Poisson(1) draw from a 53-bit uniform derived from xxhash64 of ``cols``."""
-    u = F.pmod(F.xxhash64(*cols), F.lit(1 << 53)).cast("double") / float(1 << 53)
-    th = _poisson_thresholds()
-    w = F.lit(len(th))
-    for k in reversed(range(len(th))):
-        w = F.when(u < F.lit(th[k]), F.lit(k)).otherwise(w)
-    return w.cast("double")
-
-
 ROW_IDS = ("model", "mack", "date", "horizon")
 
 
-def _resampled(ev: DataFrame, resamples: int, seed: int, ids=ROW_IDS) -> DataFrame:
-    b = F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("b")
-    rows = ev.select("*", b)
-    w = poisson_weight(F.lit(seed), *ids, "b")
-    return rows.withColumn("w", w).filter(F.col("w") > 0)
-
-
 def poisson_weights(row_hash: np.ndarray, resamples: int) -> np.ndarray:
     """Poisson(1) weights, one row per hash and one column per resample, from well-mixed 64-bit integers."""
     z = row_hash.astype(np.int64).view(np.uint64)[:, None] + np.arange(1, resamples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -379,18 +362,77 @@ def r2_with_interval(ev: DataFrame, resamples: int = BOOTSTRAP_RESAMPLES, seed:
     return base.join(ci, "model", "left").select("model", "n", "r2", "ci_low", "ci_high")
 
 
+class _ScoreRuns:
+    """One model's rows of a task, met in order of score: the weight of ups and downs in every resample at the first score, between, and at the last.
+
+    Other tasks may hold more rows of the first and last score, so these two stand alone; all pairs between are counted here.
+    """
+
+    def __init__(self, model: str | None) -> None:
+        self.model, self.first, self.between, self.last = model, None, None, None
+
+    def add(self, score: np.ndarray, up: np.ndarray, weights: np.ndarray) -> None:
+        starts = np.flatnonzero(np.r_[True, score[1:] != score[:-1]])
+        ups = np.add.reduceat(weights * up[:, None], starts)
+        downs = np.add.reduceat(weights, starts) - ups
+        score = score[starts]
+        if self.last is not None and self.last[0] == score[0]:
+            ups[0] += self.last[1]
+            downs[0] += self.last[2]
+        elif self.last is not None:
+            score, ups, downs = np.r_[self.last[0], score], np.vstack([self.last[1], ups]), np.vstack([self.last[2], downs])
+        self.last = score[-1], ups[-1], downs[-1]
+        done = slice(0, -1)
+        if self.first is None and len(score) > 1:
+            self.first, done = (score[0], ups[0], downs[0]), slice(1, -1)
+        score, ups, downs = score[done], ups[done], downs[done]
+        if len(score):
+            start, u, d, right = self.between or (score[0], 0.0, 0.0, 0.0)
+            below = d + np.cumsum(downs, 0) - downs
+            self.between = start, u + ups.sum(0), d + downs.sum(0), right + (ups * (below + downs / 2)).sum(0)
+
+    def table(self) -> pd.DataFrame:
+        alone = [(score, u, d, u * d * 0, True) for score, u, d in filter(None, (self.first, self.last))]
+        runs = alone + ([(*self.between, False)] if self.between else [])
+        return pd.DataFrame([(self.model, score, u, d, right, one) for score, u, d, right, one in runs], columns=["model", "score", "ups", "downs", "right", "one_score"])
+
+
+def _resampled_auc(ev: DataFrame, resamples: int, seed: int, ids) -> DataFrame:
+    """Per model and resample with both classes: ``aucb``."""
+    def runs(batches):
+        found = None
+        for pdf in batches:
+            for start in range(0, len(pdf), 1000):  # bounds the block of weights
+                for model, g in pdf.iloc[start:start + 1000].groupby("model", sort=False, dropna=False):
+                    if found is None or found.model != model:
+                        if found is not None:
+                            yield found.table()
+                        found = _ScoreRuns(model)
+                    found.add(g["prob_up"].to_numpy(), g["t"].to_numpy(float), poisson_weights(g["h"].to_numpy(), resamples))
+        if found is not None:
+            yield found.table()
+
+    rows = ev.select("model", "prob_up", "t", F.xxhash64(F.lit(seed), *ids).alias("h"))
+    order = rows.repartitionByRange("model", "prob_up", "h").sortWithinPartitions("model", "prob_up", "h")
+    found = order.mapInPandas(runs, "model string, score double, ups array<double>, downs array<double>, right array<double>, one_score boolean")
+    sums = found.select("model", "score", "one_score", F.posexplode(F.arrays_zip("ups", "downs", "right")).alias("b", "s")).groupBy("model", "b", "score", "one_score").agg(
+        *[F.sum(f"s.{c}").alias(c) for c in ("ups", "downs", "right")])
+    below = F.coalesce(F.sum("downs").over(Window.partitionBy("model", "b").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    inside = F.when(F.col("one_score"), F.col("ups") * F.col("downs") / 2).otherwise(F.col("right"))
+    total = sums.withColumn("right", inside + F.col("ups") * below).groupBy("model", "b").agg(*[F.sum(c).alias(c) for c in ("ups", "downs", "right")])
+    return total.where("ups > 0 and downs > 0").select("model", "b", F.expr("right / (ups * downs)").alias("aucb"))
+
+
 def bootstrap_auc_ci(spark: SparkSession, data_dir: str, resamples: int = BOOTSTRAP_RESAMPLES, seed: int = 42) -> DataFrame:
-    """ROC AUC with a 95% percentile interval over Poisson-bootstrap resamples; one-class resamples skipped."""
+    """ROC AUC with a 95% percentile interval over Poisson-bootstrap resamples; one-class resamples skipped.
+
+    The rows are sorted by score once. Each task passes on what every resample holds in its runs of scores, so the data that is shuffled
+    after the sort grows with tasks and resamples, not with rows.
+    """
     ev = eval_rows(spark, data_dir)
     n = ev.groupBy("model").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
     base = n.join(model_auc(ev, ["model"]), "model")
-    rs = _resampled(ev.select("model", "mack", "date", "horizon", "t", "prob_up"), resamples, seed)
-    lad = M.score_ladder(rs, ["model", "b"], "t", "prob_up", weight="w")
-    per = lad.groupBy("model", "b").agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_u"),
-        F.first("P").alias("_P"), F.first("N").alias("_N"),
-    ).filter((F.col("_P") > 0) & (F.col("_N") > 0))
-    per = per.withColumn("aucb", F.col("_u") / (F.col("_P") * F.col("_N")))
+    per = _resampled_auc(ev, resamples, seed, ROW_IDS)
     ci = per.groupBy("model").agg(
         F.percentile("aucb", 0.025).alias("ci_low"), F.percentile("aucb", 0.975).alias("ci_high"),
         F.count(F.lit(1)).cast("bigint").alias("used"),

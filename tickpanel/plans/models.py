@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickpanel.operators import metrics as M
 from tickpanel.operators.deep import Net, fit_deep_nets
-from tickpanel.operators.indexing import with_row_index
+from tickpanel.operators.importance import shuffled_drops
 from tickpanel.operators.neural import fit_keyed_nets
 from tickpanel.plans.baselines import METRIC_COLS, signed_rank, test_metrics
 from tickpanel.plans.common import SPLIT_DATE
@@ -285,12 +285,17 @@ def paired_group_cv(spark: SparkSession, data_dir: str, group_a: str = "Technica
 def best_group(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE,
                panel: DataFrame | None = None) -> str:
     """Feature group with the highest test R-squared (ties: name); all features, with a warning, if no group has enough rows."""
-    a = feature_group_ablation(spark, data_dir, split_date, panel=panel)
-    r = a.filter("r2 is not null").orderBy(F.col("r2").desc_nulls_last(), "feature_group").select("feature_group").first()
-    if r is None:
+    group = trained_group(spark, data_dir, split_date, panel)
+    if group is None:
         log.warning("no feature group has enough rows to train a model; there are no results")
-        return "All"
-    return r["feature_group"]
+    return group or "All"
+
+
+def trained_group(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE, panel: DataFrame | None = None) -> str | None:
+    """Feature group with the highest test R-squared (ties: name), or none if no group has enough rows."""
+    scores = feature_group_ablation(spark, data_dir, split_date, panel=panel).filter("r2 is not null")
+    best = scores.orderBy(F.col("r2").desc(), "feature_group").select("feature_group").first()
+    return best and best["feature_group"]
 
 
 def _best_model(spark: SparkSession, data_dir: str, split_date: str):
@@ -323,40 +328,15 @@ def best_model_refit(spark: SparkSession, data_dir: str, split_date: str = SPLIT
 
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = PERMUTATION_REPEATS,
                            split_date: str = SPLIT_DATE, seed: int = 42) -> DataFrame:
-    """Drop in test R-squared of the best model when one feature's values are permuted across test rows.
-
-    For each repeat the test rows are put in a seeded random order; the row
-    at original position i takes the feature value of the row at shuffled
-    position i (a join on the position, distributed).  Every feature is
-    permuted alone; the mean and deviation of the drop over the repeats are
-    reported per feature.
-    """
-    g, nets, _, test = _best_model(spark, data_dir, split_date)
-    names = FEATURE_GROUPS[g]
-    test = test.select("mack", "date", "group", "x", "y")
-    base = nets.transform(test)
-    base_r2 = M.regression_metrics(base, ["group"]).agg(F.max("r2")).first()[0]  # one group; null without a model
-    orig = with_row_index(test, ["date", "mack"], "i")
-    reps = test.select("mack", "date", "x").withColumn("rep", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-    shuffled = with_row_index(
-        reps, [F.xxhash64("mack", "date", "rep", F.lit(seed)), "mack", "date"], "i", by=["rep"]
-    ).select("rep", "i", F.col("x").alias("donor"))
-    paired = orig.join(shuffled, "i")
-    per_feature = paired.withColumn("feature_pos", F.explode(F.sequence(F.lit(0), F.lit(len(names) - 1))))
-    per_feature = per_feature.withColumn(
-        "x", F.transform("x", lambda v, j: F.when(j == F.col("feature_pos"), F.col("donor")[j]).otherwise(v))
-    ).drop("donor")
-    scored = nets.transform(per_feature)
-    r2 = M.regression_metrics(scored, ["feature_pos", "rep"]).select("feature_pos", "rep", "r2")
-    drop = r2.withColumn("drop", F.lit(base_r2).cast("double") - F.col("r2"))
-    name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("feature_pos") + 1)
-    return drop.groupBy("feature_pos").agg(
-        F.avg("drop").alias("importance_mean"), F.stddev_pop("drop").alias("importance_std"),
-        F.count(F.lit(1)).cast("int").alias("repeats"),
-    ).select(
-        F.lit(g).alias("feature_group"), name_of.alias("feature"), "importance_mean", "importance_std", "repeats",
-        F.lit(base_r2).cast("double").alias("base_r2"),
-    )
+    """Drop in test R-squared of the best model when one feature's values are shuffled among the test rows: mean and deviation over the repeats."""
+    group, nets, _, test = _best_model(spark, data_dir, split_date)
+    names = FEATURE_GROUPS[group]
+    if (group,) not in nets.w_out:
+        test = test.limit(0)
+    drops = shuffled_drops(test, lambda x: nets.output((group,), x), len(names), repeats, seed)
+    return drops.groupBy("feature").agg(
+        F.avg("drop").alias("importance_mean"), F.stddev_pop("drop").alias("importance_std"), F.count(F.lit(1)).cast("int").alias("repeats"), F.first("r2").alias("base_r2"),
+    ).select(F.lit(group).alias("feature_group"), F.array(*map(F.lit, names))[F.col("feature")].alias("feature"), "importance_mean", "importance_std", "repeats", "base_r2")
 
 
 def _sample(df: DataFrame, n: int, seed: int) -> DataFrame:
