@@ -1,4 +1,4 @@
-"""Structured Streaming versions of the bar upsert, news ingest, daily sentiment and EMA jobs.
+"""Structured Streaming versions of the bar upsert, news ingest, daily sentiment, EMA and alert jobs.
 
 Every job reads Parquet files landing in a folder (``readStream`` with a
 declared schema; ``maxFilesPerTrigger`` bounds a micro-batch) and writes
@@ -14,7 +14,8 @@ State lives in Spark's state store, keyed and checkpointed:
   * news: all ids seen so far, so that repeats are known at any distance;
   * sentiment: running aggregates per (mack, day), late items included;
   * EMA: per ticker, its clean closes and EMA values, recomputed from the
-    earliest date a batch changed.
+    earliest date a batch changed;
+  * alerts: per ticker, its clean closes.
 """
 
 from __future__ import annotations
@@ -195,6 +196,16 @@ EMA_STATE_SCHEMA = "days array<int>, closes array<double>, loaded array<bigint>,
 EMA_OUT_SCHEMA = "mack string, date date, ema_12 double, ema_26 double"
 
 
+def _merged(old: pd.DataFrame, batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    """Stored and new rows (day, close, loaded) of a ticker in date order, one a day; ``_o`` is 0 for new rows.
+
+    A later load wins; an equal load time is a repeat and keeps the stored row.
+    """
+    new = pd.concat(list(batches), ignore_index=True)[["day", "close", "loaded"]].astype({"day": "int64", "close": "float64", "loaded": "int64"})
+    both = pd.concat([old.assign(_o=1), new.assign(_o=0)], ignore_index=True)
+    return both.sort_values(["day", "loaded", "_o"]).drop_duplicates("day", keep="last").reset_index(drop=True)
+
+
 def _ema_path(closes: np.ndarray, alpha: float, start: int, prev: float | None, out: np.ndarray) -> None:
     """Fill out[start:] with the recursive EMA after each row (NULL close carries), given e before ``start``."""
     e = prev
@@ -215,12 +226,7 @@ def _ema_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
         old = pd.DataFrame({"day": pd.Series(dtype="int64"), "close": pd.Series(dtype="float64"),
                             "loaded": pd.Series(dtype="int64")})
         old_emas = [np.array([], dtype=float) for _ in EMA_STREAM_SPANS]
-    new = pd.concat(list(batches), ignore_index=True)
-    new = pd.DataFrame({"day": new["day"].astype("int64"), "close": new["close"].astype("float64"),
-                        "loaded": new["loaded"].astype("int64")})
-    both = pd.concat([old.assign(_o=1), new.assign(_o=0)], ignore_index=True)
-    # a later load wins; an equal load time is a repeat and keeps the stored row
-    both = both.sort_values(["day", "loaded", "_o"]).drop_duplicates("day", keep="last").reset_index(drop=True)
+    both = _merged(old, batches)
     changed = both.index[both["_o"] == 0]
     if len(changed) == 0:
         return
@@ -289,5 +295,64 @@ def read_stream_emas(spark: SparkSession, target: str) -> DataFrame:
     return read_latest(spark, target, ["mack", "date"]).select("mack", "date", "ema_12", "ema_26")
 
 
+# ---------------------------------------------------------------------------
+# Trading alerts with per-ticker state.
+# ---------------------------------------------------------------------------
+
+ALERT_STATE_SCHEMA = "days array<int>, closes array<double>, loaded array<bigint>"
+ALERT_OUT_SCHEMA = "mack string, date date, close double, alerts array<string>"
+BAND_ROWS, SHORT_ROWS, LONG_ROWS = 20, 20, 50
+#: Values nearer to each other than this count as equal.
+LEAST_GAP = 1e-6
+
+
+def _alerts(closes: np.ndarray, start: int, stop: int) -> list[list[str]]:
+    """Alerts of the rows from ``start`` to ``stop``; averages and bands of a row come from the rows before it."""
+    def before(i: int, rows: int) -> np.ndarray:
+        return closes[i - rows:i] if i >= rows else np.full(rows, np.nan)
+
+    gap = [float(before(i, SHORT_ROWS).mean() - before(i, LONG_ROWS).mean()) for i in range(start - 1, stop)]
+    found = []
+    for i, was, now in zip(range(start, stop), gap, gap[1:], strict=False):
+        band = before(i, BAND_ROWS)
+        off, width = closes[i] - band.mean(), 2 * band.std(ddof=1)
+        known = not np.isnan(was)
+        tests = {"band_up": off > width + LEAST_GAP, "band_down": off < -width - LEAST_GAP,
+                 "cross_up": known and now > LEAST_GAP >= was, "cross_down": known and now < -LEAST_GAP <= was}
+        found.append([name for name, met in tests.items() if met])
+    return found
+
+
+def _alert_update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    days, closes, loaded = state.get if state.exists else ([], [], [])
+    old = pd.DataFrame({"day": np.array(days, "int64"), "close": np.array(closes, float), "loaded": np.array(loaded, "int64")})
+    both = _merged(old, batches)
+    changed = np.flatnonzero(both["_o"] == 0)
+    if not len(changed):
+        return
+    closes = both["close"].to_numpy(float)
+    state.update((both["day"].tolist(), [None if np.isnan(c) else float(c) for c in closes], both["loaded"].tolist()))
+    # a row counts in the averages of the next LONG_ROWS rows, and a crossing looks one row further back
+    start, stop = int(changed[0]), min(int(changed[-1]) + LONG_ROWS + 2, len(both))
+    yield pd.DataFrame({"mack": key[0], "date": pd.to_datetime(both["day"].iloc[start:stop], unit="D").dt.date, "close": closes[start:stop], "alerts": _alerts(closes, start, stop)})
+
+
+def indicator_alerts_stream(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int = 1) -> StreamingQuery:
+    """Alerts while bars stream in: closes outside the Bollinger bands, and crossings of the 20- and 50-row averages.
+
+    A late or corrected bar changes the alerts of up to 51 later rows too. Each batch writes the full list of alerts of every row that it
+    may have changed, an empty one where none is left, so a wrong alert is withdrawn.
+    """
+    raw = _source(spark, source, BARS, max_files).select("mack", F.unix_date("date").alias("day"), nan_to_null("close").alias("close"), F.unix_micros("loaded_at").alias("loaded"))
+    alerts = raw.groupBy("mack").applyInPandasWithState(_alert_update, ALERT_OUT_SCHEMA, ALERT_STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    write = lambda batch, batch_id: _write_batch(batch, _changes(target), batch_id)
+    return alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
+
+
+def read_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """The alerts that stand, one row each."""
+    return read_latest(spark, target, ["mack", "date"]).select("mack", "date", F.explode("alerts").alias("alert"), "close")
+
+
 def static_logits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "headline_logits")
