@@ -121,6 +121,17 @@ def test_knn_is_exact_with_duplicates(spark):
         assert np.allclose(sorted(dists)[:5], ref[i], atol=1e-12), i
 
 
+def test_knn_is_exact_across_cells_of_uneven_density(spark):
+    rng = np.random.default_rng(5)
+    pts = np.vstack([rng.normal(0, 1e-6, size=(5000, 3)), rng.normal(size=(2500, 3)), rng.normal(0, 1e4, size=(20, 3))])
+    df = spark.createDataFrame(pts.tolist(), "a double, b double, c double")
+    got = knn(df, ["a", "b", "c"], 5, queries=df.where("pmod(hash(a), 20) = 0 or abs(a) > 100")).toPandas()
+    assert 200 < len(got) < 1000
+    for r in got.to_dict("records"):
+        d = np.sort(np.sqrt(((pts - [r["a"], r["b"], r["c"]]) ** 2).sum(1)))[1:6]
+        assert np.allclose([e["dist"] for e in r["nn"]], d, rtol=1e-12, atol=0)
+
+
 def test_smote_balances_with_segments_to_neighbours(spark):
     rng = np.random.default_rng(11)
     rows = [("T", f"2020-01-{i % 28 + 1:02d}", i, *map(float, rng.normal(size=2)), 0) for i in range(60)]

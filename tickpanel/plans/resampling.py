@@ -3,8 +3,8 @@
 Minority training rows get synthetic companions until both classes have the
 same count: each synthetic row lies on the segment from a minority row x to
 one of its k nearest other minority rows z, at x + u (z - x) with 0 <= u <= 1.
-The neighbours come from the exact grid search of
-:mod:`tickpanel.operators.neighbours`; the number of synthetic rows is spread
+The neighbours come from the exact search of
+:mod:`tickpanel.operators.neighbours`, for the rows that get companions; the number of synthetic rows is spread
 evenly over the minority rows in a seeded order (a distributed row index),
 and the neighbour and u of each synthetic row come from seeded hashes, so
 the job is repeatable and never gathers rows in one task.  Test rows are
@@ -62,12 +62,12 @@ def smote(rows: DataFrame, features: list[str], label: str = "label", k: int = N
     if need == 0 or m <= k:
         return out
     mino = rows.filter(F.col(label) == minor).select(*key, *features)
-    nn = knn(mino, features, k).select(F.xxhash64(*features).alias("_vid"), "nn")
     idx = with_row_index(mino, [F.xxhash64(*key, F.lit(seed)), *key], "_i")
     base, extra = divmod(need, m)
     copies = F.lit(base) + (F.col("_i") < F.lit(extra)).cast("long")
-    syn = idx.withColumn("_q", copies).filter(F.col("_q") > 0)
-    syn = syn.withColumn("_s", F.explode(F.sequence(F.lit(1), F.col("_q").cast("int"))))
+    copied = idx.withColumn("_q", copies).filter(F.col("_q") > 0)
+    nn = knn(mino, features, k, queries=copied).select("vid", "nn").withColumnRenamed("vid", "_vid")
+    syn = copied.withColumn("_s", F.explode(F.sequence(F.lit(1), F.col("_q").cast("int"))))
     syn = syn.withColumn("_vid", F.xxhash64(*features)).join(nn, "_vid")
     # pick the j-th nearest row (0 <= j < k), counting each neighbour vector's copies
     j = F.floor(_unit(*key, "_s", F.lit(seed)) * F.lit(k))
