@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickpanel.plans import distributions, ingest, signals, splits, targets
-from tickpanel.plans.panel import CRITICAL, build_panel
+from tickpanel.plans.panel import CRITICAL, TASK_ROWS, build_panel, deal_by_ticker
 from tickpanel.sources.schemas import BARS
 from tickpanel.sources.tables import read_table
 
@@ -60,3 +60,11 @@ def test_sentiment_lags_run_over_all_trading_rows(spark, odd_dir):
     pd.testing.assert_series_equal(both["sent_score_lag_1"], both["lag"], check_names=False)
     full = both.dropna(subset=["mean"])
     pd.testing.assert_series_equal(full["sent_score_ma_5"], full["mean"], check_names=False)
+
+
+def test_larger_panels_get_more_partitions_of_whole_tickers(spark):
+    rows = spark.range(3000).selectExpr("concat('T', id % 500) as mack", "id")
+    parts = 3 * spark.sparkContext.defaultParallelism
+    dealt = deal_by_ticker(rows, parts * TASK_ROWS).withColumn("part", F.spark_partition_id())
+    assert dealt.select("part").distinct().count() > 2 * spark.sparkContext.defaultParallelism
+    assert dealt.groupBy("mack").agg(F.count_distinct("part").alias("n")).where("n > 1").isEmpty()
