@@ -39,3 +39,19 @@ def test_best_model_is_traded_and_tested_on_the_same_rows(spark, sf_mid):
         d = error - rows["y"] ** 2
         assert test.loc["random_walk", "mse_model"] == pytest.approx(error.mean())
         assert test.loc["random_walk", "dm"] == pytest.approx(d.mean() / (d.std() / math.sqrt(len(d))))
+
+
+def test_backtest_scores_each_row_once(spark, monkeypatch):
+    scored = spark.sparkContext.accumulator(0)
+
+    def score(batches):
+        for pdf in batches:
+            scored.add(len(pdf))
+            yield pdf
+
+    rows = spark.range(40).selectExpr("concat('T', id % 4) as mack", "date_add(date'2023-01-02', int(id / 4)) as date", "sin(id) as y", "cos(id) as yhat")
+    monkeypatch.setattr(studies, "_best_model_rows", lambda *_: ("Technical", None, rows.mapInPandas(score, rows.schema)))
+    got = studies.best_model_backtest(spark, "unused").toPandas().sort_values(["date", "mack"])
+    assert scored.value == 40
+    total = got["strategy_return"].cumsum()
+    assert np.allclose(got["cum_strategy"], total) and np.allclose(got["drawdown"], np.exp(total - total.cummax()) - 1)

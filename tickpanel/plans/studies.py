@@ -94,19 +94,22 @@ def _best_model_rows(spark: SparkSession, data_dir: str, split_date: str) -> tup
     return group, rows.filter(before), nets.transform(rows.filter(~before))
 
 
-def _path(rows: DataFrame, value: str, total: str, drawdown: str) -> DataFrame:
-    """Running sum of ``value`` over (date, mack) and its fall from the highest sum so far.
+def _paths(rows: DataFrame, paths: dict[str, tuple[str, str]]) -> DataFrame:
+    """For each ``{value: (total, drawdown)}`` the running sum over (date, mack) and its fall from the highest sum so far.
 
     Each date is summed on its own; what earlier dates carry over comes from a table of one row per date.
     """
     today = Window.partitionBy("date").orderBy("mack").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("_sum", F.sum(value).over(today)).withColumn("_top", F.max("_sum").over(today))
-    days = rows.groupBy("date").agg(F.sum(value).alias("_day"), F.max("_sum").alias("_high"))
     earlier = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("_before", F.coalesce(F.sum("_day").over(earlier), F.lit(0.0)))
-    days = days.select("date", "_before", F.max(F.col("_before") + F.col("_high")).over(earlier).alias("_peak"))
-    running = F.col("_before") + F.col("_sum")
-    return rows.join(days, "date").withColumns({total: running, drawdown: F.exp(running - F.greatest("_peak", F.col("_before") + F.col("_top"))) - 1}).drop("_sum", "_top", "_before", "_peak")
+    rows = rows.withColumns({f"_sum_{v}": F.sum(v).over(today) for v in paths}).withColumns({f"_top_{v}": F.max(f"_sum_{v}").over(today) for v in paths})
+    days = rows.groupBy("date").agg(*[F.sum(v).alias(f"_day_{v}") for v in paths], *[F.max(f"_sum_{v}").alias(f"_high_{v}") for v in paths])
+    days = days.withColumns({f"_before_{v}": F.coalesce(F.sum(f"_day_{v}").over(earlier), F.lit(0.0)) for v in paths})
+    days = days.select("date", *[f"_before_{v}" for v in paths], *[F.max(F.col(f"_before_{v}") + F.col(f"_high_{v}")).over(earlier).alias(f"_peak_{v}") for v in paths])
+    found = {}
+    for v, (total, drawdown) in paths.items():
+        running = F.col(f"_before_{v}") + F.col(f"_sum_{v}")
+        found |= {total: running, drawdown: F.exp(running - F.greatest(f"_peak_{v}", F.col(f"_before_{v}") + F.col(f"_top_{v}"))) - 1}
+    return rows.join(days, "date").withColumns(found).drop(*[f"_{part}_{v}" for part in ("sum", "top", "before", "peak") for v in paths])
 
 
 def best_model_backtest(spark: SparkSession, data_dir: str, split_date: str = SPLIT_DATE) -> DataFrame:
@@ -115,9 +118,9 @@ def best_model_backtest(spark: SparkSession, data_dir: str, split_date: str = SP
     A one-row summary (cumulative return, Sharpe ratio and largest drawdown of both) is written to the shared scratch folder.
     """
     group, _, test = _best_model_rows(spark, data_dir, split_date)
-    rows = test.select("mack", "date", F.lit(group).alias("feature_group"), "y", "yhat", F.when(F.col("yhat") > 0, F.col("y")).otherwise(0.0).alias("strategy_return"))
+    rows = test.select("mack", "date", F.lit(group).alias("feature_group"), "y", "yhat", F.when(F.col("yhat") > 0, F.col("y")).otherwise(0.0).alias("strategy_return")).checkpoint()  # read twice
     path = scratch_path(spark, "best_model_backtest")
-    _path(_path(rows, "strategy_return", "cum_strategy", "drawdown"), "y", "cum_hold", "hold_drawdown").write.parquet(f"{path}/rows")
+    _paths(rows, {"strategy_return": ("cum_strategy", "drawdown"), "y": ("cum_hold", "hold_drawdown")}).write.parquet(f"{path}/rows")
     out = spark.read.parquet(f"{path}/rows")
     sharpe = lambda r: F.try_divide(F.avg(r), F.stddev_pop(r)) * math.sqrt(TRADING_DAYS)
     out.agg(
