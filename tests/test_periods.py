@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 
-from tickpanel.plans import periods, targets
+from tickpanel.plans import drift, periods, targets
 
 
 def test_period_quantiles_and_tickers_match_the_returns(spark, sf_mid):
@@ -36,3 +36,28 @@ def test_any_date_range_and_tickers_of_two_ranges(spark):
     assert set(got) == {"s"} and (got["s"].n, got["s"].tickers, got["s"].p50) == (63, 21, 10.0)
     both = periods.tickers_in_both(days, ("2024-01-01", "2024-01-05"), ("2024-01-06", "2024-01-10")).collect()
     assert {r.sector: r.tickers for r in both} == {"s": 1, None: 0}
+
+
+def test_distance_is_exact_and_features_are_computed_once(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    days, computed = pd.date_range("2022-12-20", periods=20), spark.sparkContext.accumulator(0)
+    made = pd.DataFrame({"mack": "T", "date": np.repeat(days, 400).date, "smooth": rng.normal(size=8000), "coarse": rng.integers(0, 4, 8000).astype(float)})
+    made.loc[::7, "smooth"] = np.nan
+    source = spark.createDataFrame(made, "mack string, date date, smooth double, coarse double")
+
+    def features(*_):
+        def count(batches):
+            for pdf in batches:
+                computed.add(len(pdf))
+                yield pdf
+        return source.mapInPandas(count, source.schema)
+
+    monkeypatch.setattr(drift, "FEATURE_JOBS", ((features, ""),))
+    monkeypatch.setattr(drift, "bars", lambda *_: source)
+    got = {r["feature"]: r["ks"] for r in drift.feature_drift(spark, "unused").collect()}
+    assert computed.value == 8000
+    before = pd.to_datetime(made["date"]) < "2023-01-01"
+    for name in ("smooth", "coarse"):
+        a, b = (np.sort(made.loc[rows, name].dropna()) for rows in (before, ~before))
+        at = np.concatenate([a, b])
+        assert got[name] == np.abs(np.searchsorted(a, at, "right") / len(a) - np.searchsorted(b, at, "right") / len(b)).max()

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickpanel.operators.metrics import score_ladder
+from tickpanel.operators.metrics import count_below
 from tickpanel.plans import fundamentals, indicators, sentiment
 from tickpanel.plans.common import CLEAN_BARS_SQL, SPLIT_DATE, bars
+from tickpanel.session import ensure_checkpoint_dir, scratch_path
 
 #: Jobs whose columns are the features, one row per clean bar each, and their reference queries.
 FEATURE_JOBS = (
@@ -25,28 +26,50 @@ FEATURE_JOBS = (
     (sentiment.sentiment_on_bars, sentiment.SENTIMENT_ON_BARS_SQL),
 )
 
+#: Slices that the values of a feature are cut into.
+SLICES = 1024
+
 
 def distribution_shift(values: DataFrame) -> DataFrame:
     """Compare two samples of each feature: rows (feature, value, before), ``before`` 1 for the first sample and 0 for the second.
 
     Returns feature, the sizes and means of both samples and ks, the largest distance between their distribution functions. Values that
     are null or NaN don't count; a feature without values has no row, and ks is null if one sample is empty.
+
+    The values of a feature are cut into slices of about equal size. The counts of the slices give the distance at their ends and bound it inside;
+    only slices that can hold a larger distance than any end are sorted, so ks is exact. ``values`` is read three times.
     """
-    ladder = score_ladder(values.where("value is not null and not isnan(value)"), ["feature"], "before", "value")
-    distance = F.abs((F.col("pos_below") + F.col("pos")) / F.nullif("P", F.lit(0.0)) - (F.col("neg_below") + F.col("neg")) / F.nullif("N", F.lit(0.0)))
-    return ladder.groupBy("feature").agg(
-        F.first("P").cast("bigint").alias("train_rows"),
-        F.first("N").cast("bigint").alias("test_rows"),
-        (F.sum(F.col("value") * F.col("pos")) / F.nullif(F.first("P"), F.lit(0.0))).alias("train_mean"),
-        (F.sum(F.col("value") * F.col("neg")) / F.nullif(F.first("N"), F.lit(0.0))).alias("test_mean"),
-        F.max(distance).alias("ks"),
-    )
+    ensure_checkpoint_dir(values.sparkSession)
+    values = values.where("value is not null and not isnan(value)")
+    train, test = F.count_if(F.col("before") == 1), F.count_if(F.col("before") == 0)
+    mean = lambda sample: F.avg(F.when(F.col("before") == sample, F.col("value")))
+    borders = F.percentile_approx("value", [i / SLICES for i in range(1, SLICES)], 4 * SLICES).alias("borders")
+    whole = values.groupBy("feature").agg(train.alias("train_rows"), test.alias("test_rows"), mean(1).alias("train_mean"), mean(0).alias("test_mean"), borders).checkpoint()
+    sliced = count_below(values.join(F.broadcast(whole.select("feature", "borders")), "feature"), "borders", SLICES - 1, "value", "slice").drop("borders")
+
+    share = lambda rows, of: rows / F.nullif(F.col(of), F.lit(0))
+    earlier = Window.partitionBy("feature").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = sliced.groupBy("feature", "slice").agg(train.alias("a"), test.alias("b")).join(F.broadcast(whole.select("feature", "train_rows", "test_rows")), "feature")
+    slices = slices.withColumns({f"{c}_below": F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in ("a", "b")})
+    a, b = F.col("a_below"), F.col("b_below")
+    slices = slices.withColumns({
+        "at_end": F.abs(share(a + F.col("a"), "train_rows") - share(b + F.col("b"), "test_rows")),
+        "at_most": F.greatest(share(a + F.col("a"), "train_rows") - share(b, "test_rows"), share(b + F.col("b"), "test_rows") - share(a, "train_rows")),
+    }).withColumn("reached", F.max("at_end").over(Window.partitionBy("feature"))).checkpoint()
+
+    near = slices.where("at_most > reached").select("feature", "slice", "a_below", "b_below", "train_rows", "test_rows")
+    steps = sliced.join(F.broadcast(near.select("feature", "slice")), ["feature", "slice"]).groupBy("feature", "slice", "value").agg(train.alias("a"), test.alias("b"))
+    upto = Window.partitionBy("feature", "slice").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    steps = steps.withColumns({"a": F.sum("a").over(upto), "b": F.sum("b").over(upto)}).join(F.broadcast(near), ["feature", "slice"])
+    inside = steps.select("feature", F.abs(share(a + F.col("a"), "train_rows") - share(b + F.col("b"), "test_rows")).alias("distance"))
+    ks = inside.union(slices.select("feature", "at_end")).groupBy("feature").agg(F.max("distance").alias("ks"))
+    return whole.drop("borders").join(ks, "feature").select("feature", "train_rows", "test_rows", "train_mean", "test_mean", "ks")
 
 
 def feature_drift(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE) -> DataFrame:
     """Distribution of every model feature before ``split`` (train) and from it on (test), one row per feature.
 
-    All features are stacked and sorted in one pass; equal values are counted before the shuffle.
+    The features are computed once and their stacked values written to the shared scratch folder, from which they are compared.
     """
     before = (F.col("date") < F.lit(split).cast("date")).cast("int")
     names, stacked = [], []
@@ -55,7 +78,9 @@ def feature_drift(spark: SparkSession, data_dir: str, split: str = SPLIT_DATE) -
         own = [c for c in table.columns if c not in ("mack", "date")]
         names += own
         stacked.append(table.select(before.alias("before"), *[F.col(c).cast("double").alias(c) for c in own]).unpivot(["before"], own, "feature", "value"))
-    shift = distribution_shift(reduce(DataFrame.union, stacked))
+    path = scratch_path(spark, "feature_drift")
+    reduce(DataFrame.union, stacked).where("value is not null and not isnan(value)").write.parquet(path)
+    shift = distribution_shift(spark.read.parquet(path))
     n_train, n_test = bars(spark, data_dir).agg(F.count_if(before == 1), F.count_if(before == 0)).first()
 
     def null_share(rows: str, n: int):
