@@ -61,3 +61,18 @@ def test_classes_are_told_apart(spark):
     assert ((got.yhat > 0.5) == (got.y > 0.5)).mean() > 0.9 and got.yhat.between(0, 1).all()
     assert not fit_deep_nets(rows.where("y = 1"), {"n": Net((4,), (0,))}, classify=True).layers
     assert fit_deep_nets(rows.limit(0), {"n": Net((4,), (0,))}).score(rows, []).count() == 0
+
+
+def test_steps_in_shared_memory_equal_plain_adam_steps():
+    rng = np.random.default_rng(2)
+    plain = [rng.normal(size=s).astype(np.float32) for s in ((4, 6), (7, 1))]
+    x, y = rng.normal(size=(150, 3)).astype(np.float32), rng.normal(size=150).astype(np.float32)  # the last mini-batch is smaller
+    learner = deep._Learner(plain, False)
+    learner.learn(x, y)
+    first, second = ([np.zeros_like(w) for w in plain] for _ in range(2))
+    for step, k in enumerate(range(0, len(x), deep.BATCH), 1):
+        for w, g, m, v in zip(plain, deep._gradients(plain, x[k:k + deep.BATCH], y[k:k + deep.BATCH], False)[0], first, second, strict=True):
+            m += 0.1 * (g - m)
+            v += 0.01 * (g * g - v)
+            w -= deep.RATE * m / (1 - 0.9**step) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
+    assert all(np.allclose(a, b, atol=1e-6) for a, b in zip(learner.layers, plain, strict=True))
