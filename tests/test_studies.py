@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 
-from tickpanel.plans import studies
+from tickpanel.plans import models, studies
 
 
 def test_scored_news_survives_its_csv_file(spark, scratch):
@@ -55,3 +55,17 @@ def test_backtest_scores_each_row_once(spark, monkeypatch):
     assert scored.value == 40
     total = got["strategy_return"].cumsum()
     assert np.allclose(got["cum_strategy"], total) and np.allclose(got["drawdown"], np.exp(total - total.cummax()) - 1)
+
+
+def test_best_model_learns_from_the_panel_that_is_scored(spark, sf_mid, monkeypatch):
+    built, build = [], studies.build_panel
+
+    def counted(*args, **options):
+        built.append(options)
+        return build(*args, **options)
+
+    monkeypatch.setattr(studies, "build_panel", counted)
+    monkeypatch.setattr(models, "build_panel", counted)
+    monkeypatch.setattr(models, "best_group", lambda *_, **__: "Technical")
+    group, train, test = studies._best_model_rows(spark, sf_mid, "2024-10-01")
+    assert group == "Technical" and train.count() and test.count() and len(built) == 1

@@ -13,8 +13,8 @@ from tickpanel.operators.metrics import regression_metrics
 from tickpanel.plans.common import CLEAN_BARS_SQL, SCORED_ITEMS_SQL, SPLIT_DATE, bars, items
 from tickpanel.plans.evaluation import TRADING_DAYS, with_truth
 from tickpanel.plans.models import REG_LABEL, best_model
-from tickpanel.plans.panel import FEATURE_GROUPS, build_panel, group_rows
-from tickpanel.session import scratch_path
+from tickpanel.plans.panel import CRITICAL, FEATURE_GROUPS, build_panel, group_rows
+from tickpanel.session import ensure_checkpoint_dir, scratch_path
 from tickpanel.sources.news import score_logits
 from tickpanel.sources.tables import read_table
 
@@ -87,8 +87,9 @@ def scored_news_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def _best_model_rows(spark: SparkSession, data_dir: str, split_date: str) -> tuple[str, DataFrame, DataFrame]:
     """The best feature group, its complete rows before the split date, and those after it with ``yhat``; of all tickers."""
-    group, nets = best_model(spark, data_dir, split_date)
-    panel = build_panel(spark, data_dir, drop_critical=False, mapped_only=False)
+    ensure_checkpoint_dir(spark)
+    panel = build_panel(spark, data_dir, drop_critical=False, mapped_only=False).checkpoint()  # the model learns from a part of it
+    group, nets = best_model(spark, data_dir, split_date, panel.where(F.col("sector").isNotNull()).dropna(subset=CRITICAL))
     rows = group_rows(panel.withColumn("lagged", F.col("ret_1d")), ["mack", "date", "lagged"], REG_LABEL, {group: FEATURE_GROUPS[group]})
     before = F.col("date") < F.lit(split_date).cast("date")
     return group, rows.filter(before), nets.transform(rows.filter(~before))
