@@ -77,6 +77,17 @@ def test_rows_without_inputs_or_model_get_no_output(spark):
     assert all(r["yhat"] is None for r in fit_keyed_nets(train.limit(0), ["k"]).transform(rows).collect())
 
 
+def test_models_that_share_rows_learn_as_from_copies(spark):
+    blocks = [(fold, x, y) for fold in (0, 1, 2) for _, x, y in _rows(spark, 200, fold, lambda r: r[0] - 0.3 * r[2] ** 2 + fold)]
+    schema = "fold int, x array<double>, y double"
+    later = lambda key: list(range(key[0] + 1, 4))
+    shared = fit_keyed_nets(spark.createDataFrame(blocks, schema), ["fold"], hidden=8, passes=0, learners=lambda key: [(fold,) for fold in later(key)])
+    copied = fit_keyed_nets(spark.createDataFrame([(fold, x, y) for block, x, y in blocks for fold in later((block,))], schema), ["fold"], hidden=8, passes=0)
+    assert shared.train_rows == copied.train_rows == {(1,): 200, (2,): 400, (3,): 600}
+    for fold in copied.w_out:
+        assert np.allclose(shared.scale[fold], copied.scale[fold]) and np.allclose(shared.w_out[fold], copied.w_out[fold], rtol=1e-6)
+
+
 def test_keyed_classifier_probabilities(spark):
     data = _rows(spark, 800, 3, lambda r: float(r[0] + r[1] > 0))
     df = spark.createDataFrame(data, "k string, x array<double>, y double")
