@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 from tickpanel.operators import windows as W
-from tickpanel.operators.series import carried
+from tickpanel.operators.series import ahead, carried
 from tickpanel.plans import indicators, panel
 
 
@@ -47,3 +47,19 @@ def test_every_large_step_of_the_panel_gets_more_partitions_for_more_rows(spark,
     small = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert {("mack",), ("news_id",), ("mack", "day")} <= set(parts)
     assert all(n > small for keys, n in parts.items() if keys != ("mack", "nam", "quy")), parts  # quarters are few
+
+
+def test_the_wide_rows_of_the_panel_pass_no_window(spark, sf_small):
+    plan = panel.build_panel(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    above, _ = plan.split("Union", 1)
+    assert "FlatMapGroupsInArrow" in above and "Window" not in above
+
+
+def test_bars_take_quarters_news_and_later_closes_from_their_ticker():
+    stream = {c: np.full(7, np.nan) for c in [*panel.MEASURES, *panel.SENTIMENT, "news_count", "volume", "close"]}
+    stream |= {"date": np.array([1.0, 2, 3, 3, 4, 5, 6]), "_kind": np.array([0.0, 2, 1, 2, 0, 1, 2])}
+    stream["eps"][[0, 4]], stream["roe"][0], stream["news_count"][[2, 5]], stream["sent_pos_max"][2], stream["close"][[1, 3, 6]] = (7, 8), 9, 3, 0.5, (10, 11, 12)
+    got = panel.stream_series(stream)
+    for name, want in {"eps": [7, 7, 8], "roe": [9, 9, 9], "news_count": [np.nan, 3, np.nan], "sent_pos_max": [np.nan, 0.5, 0.5], "_close_1": [11, 12, np.nan]}.items():
+        np.testing.assert_array_equal(got[name], want)
+    np.testing.assert_array_equal(ahead(np.array([1.0, 2]), 5), [np.nan, np.nan])
