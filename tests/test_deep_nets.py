@@ -76,3 +76,25 @@ def test_steps_in_shared_memory_equal_plain_adam_steps():
             v += 0.01 * (g * g - v)
             w -= deep.RATE * m / (1 - 0.9**step) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
     assert all(np.allclose(a, b, atol=1e-6) for a, b in zip(learner.layers, plain, strict=True))
+
+
+@pytest.mark.parametrize("classify", [False, True])
+def test_networks_that_step_together_learn_what_each_learns_alone(classify, monkeypatch):
+    rng, layers, cases = np.random.default_rng(3), {}, {}
+    for i, (inputs, rows) in enumerate([(5, 400), (2, 650), (3, 64), (4, 20)]):  # the fifth has no rows here, the sixth another shape
+        layers[i] = [rng.normal(size=s).astype(np.float32) for s in ((inputs + 1, 6), (7, 1))]
+        cases[i] = rng.normal(size=(rows, inputs)).astype(np.float32), (rng.random(rows) > 0.5).astype(np.float32)
+    layers[4], layers[5] = [w.copy() for w in layers[0]], [rng.normal(size=s).astype(np.float32) for s in ((3, 4), (5, 1))]
+    alone = {i: deep._Learner(layers[i], classify) for i in cases}
+    losses = {i: float(alone[i].learn(*cases[i])[0]) for i in cases}
+
+    calls, gradients = [], deep._gradients
+    monkeypatch.setattr(deep, "_gradients", lambda *a: calls.append(1) or gradients(*a))
+    stacks = deep._stacks(layers, classify)
+    assert [stack.members for stack in stacks] == [[0, 1, 2, 3, 4], [5]]
+    found = stacks[0].learn(cases)
+    assert len(calls) == 10 + 3  # the full mini-batches of the longest, and three smaller ones
+    weights = stacks[0].weights()
+    assert found[4] == 0 and np.array_equal(weights[4], np.concatenate([w.ravel() for w in layers[4]]))
+    for i in cases:
+        assert np.allclose(weights[i], alone[i].weights[0], atol=1e-5) and found[i] == pytest.approx(losses[i], rel=1e-5)

@@ -319,3 +319,10 @@ def test_mlp_direction_report_one_row(spark, sf_mid):
     r = learners.mlp_direction_report(spark, sf_mid).first()
     rows = learners.direction_rows(spark, sf_mid).filter(F.col("date") >= F.lit("2023-01-01").cast("date")).count()
     assert r["n"] == rows and 0.0 <= r["auc"] <= 1.0 and 0.0 <= r["accuracy"] <= 1.0
+
+
+def test_rows_are_told_apart_by_their_missing_inputs(spark):
+    rows = spark.createDataFrame([([1.0, None, 3.0],), ([1.0, 2.0, float("nan")],), ([1.0, 2.0, float("inf")],)], "x array<double>")
+    missing = models.missing_inputs(3)
+    got = rows.select(missing.alias("m"), models.has_inputs(missing, (0, 1)).alias("a"), models.has_inputs(missing, (0, 2)).alias("b")).collect()
+    assert [tuple(r) for r in got] == [(2, False, True), (4, True, False), (0, True, True)]
