@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tickpanel.plans import learners
 from tickpanel.plans.learners import sentiment_model_comparison
 
 
@@ -29,3 +30,21 @@ def test_scorers_are_judged_on_later_labels(spark, sf_mid):
 
     never = {r.scorer: r for r in sentiment_model_comparison(spark, sf_mid, split="1990-01-01").collect()}
     assert never["external"].correct > 0 and never["trained"].correct is None and never["combined"].macro_f1 is None
+
+
+def test_the_regression_reads_written_features(spark, monkeypatch):
+    seen, fit = [], learners.LogisticRegression.fit
+    monkeypatch.setattr(learners.LogisticRegression, "fit", lambda self, rows: seen.append(rows) or fit(self, rows))
+    texts = [("profit rises again", 2.0), ("profit falls again", 0.0), ("nothing new", 1.0)] * 5  # made-up headlines
+    labelled = spark.createDataFrame(texts, "text string, class double")
+    model = learners._fit_scorer(labelled)
+    plan = seen[0]._jdf.queryExecution().executedPlan().toString()
+    assert len(seen) == 1 and "ExistingRDD" in plan and "UDF" not in plan
+    assert all(r["prediction"] == r["class"] for r in model.transform(labelled).collect())
+
+    new = spark.createDataFrame([(1, "profit rises"), (2, ""), (3, "unseen words"), (4, "nothing falls again again")], "news_id long, text string")
+    scored = learners.score_headlines(model, new)
+    assert "probability" not in scored._jdf.queryExecution().executedPlan().toString()  # no pass through all weights for each headline
+    want = {r["news_id"]: r["probability"].toArray() for r in model.transform(new).collect()}
+    for r in scored.collect():
+        assert np.allclose([r["prob_neg"], r["prob_neu"], r["prob_pos"]], want[r["news_id"]], atol=1e-12)

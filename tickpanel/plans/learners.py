@@ -41,6 +41,7 @@ HIDDEN_LAYERS = (16, 8)
 MAX_ITER = 200
 HOLDOUT_SHARE = 20  # percent of labelled headlines held out for the quality check
 TEXT_FEATURES = 1 << 16  # hashed slots per n-gram order (unigrams, bigrams)
+FIT_ROWS = 10_000  # labelled headlines at least that a task of the scorer's regression reads
 
 
 def _mlp_pipeline(features: list[str], hidden=HIDDEN_LAYERS, max_iter: int = MAX_ITER, seed: int = 42) -> Pipeline:
@@ -166,6 +167,18 @@ def _scorer_pipeline(reg: float = 0.02) -> Pipeline:
     )
 
 
+def _fit_scorer(labelled: DataFrame) -> PipelineModel:
+    """The scorer fitted on ``labelled`` (text, class).
+
+    Its features are written once: each of the many passes of the regression reads them then, and its tasks carry neither the steps before it nor their tables.
+    """
+    *steps, regression = _scorer_pipeline().getStages()
+    made = Pipeline(stages=steps).fit(labelled)
+    ready = made.transform(labelled).select("_features", "class")
+    tasks = max(labelled.count() // FIT_ROWS, 1)  # each task returns a gradient as long as the model
+    return PipelineModel([*made.stages, regression.fit(ready.coalesce(tasks).checkpoint())])
+
+
 def headline_scorer(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 17) -> DataFrame:
     """Train a three-class headline scorer on the hand labels and score every distinct headline.
 
@@ -178,18 +191,17 @@ def headline_scorer(spark: SparkSession, data_dir: str, out_dir: str | None = No
     sentiment_label.
     """
     out_dir = out_dir or scratch_path(spark, "headline_scorer")
-    news = distinct_items(read_table(spark, data_dir, "news"), ["news_id", "title"]).select(
-        "news_id", scorer_text("title").alias("text")
-    )
+    titles = distinct_items(read_table(spark, data_dir, "news"), ["news_id", "title"])
+    news = titles.select("news_id", scorer_text("title").alias("text"))
     labels = read_table(spark, data_dir, "headline_labels").select(
         "news_id", (F.col("label") + 1).cast("double").alias("class")
     )
     # one seeded draw per labelled headline, written once, so the fit and the
     # held-out check below see the same split
     ensure_checkpoint_dir(spark)
-    lab = news.join(labels, "news_id").withColumn("_u", F.rand(seed)).checkpoint(eager=True)
+    lab = titles.join(labels, "news_id").withColumn("_u", F.rand(seed)).select("news_id", scorer_text("title").alias("text"), "class", "_u").checkpoint(eager=True)
     held = F.col("_u") < F.lit(HOLDOUT_SHARE / 100.0)
-    model = _scorer_pipeline().fit(lab.filter(~held))
+    model = _fit_scorer(lab.filter(~held))
     model.write().overwrite().save(f"{out_dir}/model")
 
     check = model.transform(lab.filter(held)).agg(
@@ -206,10 +218,31 @@ def headline_scorer(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(f"{out_dir}/scored")
 
 
+def _class_probabilities(model: PipelineModel) -> Column:
+    """What the fitted regression gives for ``_features``.
+
+    Most of its weights are zero, so it keeps them as a sparse matrix, which it goes through as a whole for every headline. Here a headline looks up the
+    weights of its own words alone.
+    """
+    weights, intercepts = model.stages[-1].coefficientMatrix.toArray().T.copy(), model.stages[-1].interceptVector.toArray()
+
+    @F.pandas_udf("array<double>")
+    def probabilities(indices: pd.Series, values: pd.Series) -> pd.Series:
+        at = [np.arange(len(v)) if i is None else i for i, v in zip(indices, values)]  # a dense vector has no indices
+        row = np.repeat(np.arange(len(at)), [len(i) for i in at])
+        terms = weights[np.concatenate(at).astype(int)] * np.concatenate(values.to_numpy())[:, None] if len(row) else np.zeros((0, len(intercepts)))
+        margins = np.column_stack([np.bincount(row, t, len(at)) for t in terms.T]) + intercepts
+        odds = np.exp(margins - margins.max(axis=1, keepdims=True))
+        return pd.Series(list(odds / odds.sum(axis=1, keepdims=True)))
+
+    vector = F.unwrap_udt("_features")
+    return probabilities(vector["indices"], vector["values"])
+
+
 def score_headlines(model: PipelineModel, news_text: DataFrame) -> DataFrame:
     """Apply a fitted scorer to rows (news_id, text): class probabilities, score and label."""
-    p = vector_to_array(F.col("probability"))
-    s = model.transform(news_text).select(
+    p = F.col("_p")
+    s = PipelineModel(model.stages[:-1]).transform(news_text).select("news_id", _class_probabilities(model).alias("_p")).select(
         "news_id", p[2].alias("prob_pos"), p[1].alias("prob_neu"), p[0].alias("prob_neg")
     )
     return s.withColumns(
@@ -244,7 +277,7 @@ def sentiment_model_comparison(spark: SparkSession, data_dir: str, split: str =
 
     test, scorers = items.where(~F.col("train")), ["external"]
     if n_train:
-        model = _scorer_pipeline().fit(items.where("train").withColumn("class", (F.col("label") + 1).cast("double")))
+        model = _fit_scorer(items.where("train").withColumn("class", (F.col("label") + 1).cast("double")))
         p = vector_to_array(F.col("probability"))  # ends at the largest class that was seen
         test = model.transform(test).withColumn("trained", F.array(*[F.coalesce(F.get(p, F.lit(i)), F.lit(0.0)) for i in (2, 1, 0)]))
         test = test.withColumn("combined", F.zip_with("external", "trained", lambda a, b: (a + b) / 2))
